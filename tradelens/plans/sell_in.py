@@ -228,7 +228,8 @@ def warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- online sell-in
 
 
-def online_sell_in_frame(orders: DataFrame, cells: DataFrame, month: str | None = None) -> DataFrame:
+def online_sell_in_frame(orders: DataFrame, cells: DataFrame, month: str | None = None,
+                         keep_postcode: bool = False) -> DataFrame:
     """Online sell-in rows with geography, channel and product.
 
     With ``month`` ('yyyy-MM') only that month's rows are kept; without it every row is
@@ -271,6 +272,8 @@ def online_sell_in_frame(orders: DataFrame, cells: DataFrame, month: str | None
         "created_on", "sent_on", "sales_type", "customer_name", "no_pesanan", "item_name", "quantity", "unit_price",
         "province", "city", "channel_group", "channel", "sub_channel", *PRODUCT_COLUMNS,
     ]
+    if keep_postcode:
+        cols.append("postcode")
     return pr.select(*cols) if month is not None else pr.select("month", *cols)
 
 
@@ -684,3 +687,15 @@ def sell_in_sheet_parts(spark: SparkSession, data_dir: str, month: str = "2026-0
         F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"),
     )
     return out.withColumn("ok", F.col("rows") <= max_rows)
+
+
+def returns_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold, returned and net quantity per accounting item, with the return rate."""
+    net = accounting_net_sales(spark, data_dir)
+    agg = net.groupBy("item_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("qty_sales").alias("qty_sales"),
+        F.sum("qty_return").alias("qty_return"),
+        F.sum("quantity").alias("quantity"),
+    )
+    return agg.withColumn("return_rate", N.safe_ratio("qty_return", "qty_sales"))

@@ -435,3 +435,26 @@ def feed_freshness(spark: SparkSession, data_dir: str, as_of: str = "2026-12-31
     return newest.select("chain", "newest", age.alias("age_hours"), limit.alias("limit_hours")).withColumn(
         "fresh", F.col("age_hours") <= F.col("limit_hours")
     )
+
+
+def sellin_vs_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units shipped to customers against units sold by retail chains, per brand and month.
+
+    Both sides are tagged and summed in one aggregation, so a brand-month present on only
+    one side gets 0 for the other without a full outer join.
+    """
+    from tradelens.plans.sell_in import primary_sales_full
+
+    brand = F.upper(F.trim("brand"))
+    sin = primary_sales_full(spark, data_dir).select(
+        "month", brand.alias("brand"), F.col("quantity").alias("_in"), F.lit(None).cast("double").alias("_out")
+    ).where(F.col("brand") != "")
+    sout = chain_sales(spark, data_dir).select(
+        D.month_start("date").alias("month"), brand.alias("brand"), F.lit(None).cast("long").alias("_in"),
+        F.col("value_qty").alias("_out"),
+    ).where(F.col("brand").isNotNull())
+    agg = sin.unionByName(sout).groupBy("month", "brand").agg(
+        F.coalesce(F.sum("_in"), F.lit(0).cast("long")).alias("sell_in"),
+        F.coalesce(F.sum("_out"), F.lit(0.0)).alias("sell_out"),
+    )
+    return agg.withColumn("ratio", N.safe_ratio("sell_out", "sell_in"))
