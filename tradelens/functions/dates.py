@@ -28,17 +28,13 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _month_map(mapping: dict[str, int]) -> Column:
-    items = []
+def _month_number(token: Column, mapping: dict[str, int]) -> Column:
+    """Month number as text from a month token, by a chain of literal comparisons."""
+    out = None
     for k, v in mapping.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
-
-
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """Date from parts; null if the parts make no valid date."""
-    iso = F.format_string("%04d-%02d-%02d", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+        cond = token == k
+        out = F.when(cond, F.lit(str(v))) if out is None else out.when(cond, F.lit(str(v)))
+    return out
 
 
 def parse_dmy_abbrev(col: Column | str, months: dict[str, int] | None = None, case_blind: bool = True,
@@ -46,23 +42,22 @@ def parse_dmy_abbrev(col: Column | str, months: dict[str, int] | None = None, ca
     """'dd-Mon-yy' (or 'd Mon yyyy' with sep=' ' and two_digit_year=False) to a date.
 
     ``months`` maps lower-case abbreviations to month numbers; with ``case_blind=False`` the
-    abbreviation must match one of the keys' capitalised spellings exactly.
+    abbreviation must match one of the keys' capitalised spellings exactly. Invalid dates
+    (such as 31 February) are null.
     """
     months = months or {**MONTHS_EN, **MONTHS_ID_EXTRA}
     year_re = r"(\d{2})" if two_digit_year else r"(\d{4})"
     sep_re = r"\s+" if sep == " " else sep
     pattern = rf"^\s*(\d{{1,2}}){sep_re}([A-Za-z]{{3}}){sep_re}{year_re}\s*$"
     s = _c(col).cast("string")
-    matched = s.rlike(pattern)
-    day = F.regexp_extract(s, pattern, 1)
     mon = F.regexp_extract(s, pattern, 2)
-    yr = F.regexp_extract(s, pattern, 3).cast("int")
-    if two_digit_year:
-        yr = yr + 2000
     key = F.lower(mon) if case_blind else mon
     mapping = months if case_blind else {k.capitalize(): v for k, v in months.items()}
-    mon_no = F.element_at(_month_map(mapping), key)
-    return F.when(matched, _ymd(yr, mon_no, day.cast("int")))
+    year = F.regexp_extract(s, pattern, 3)
+    if two_digit_year:
+        year = F.concat(F.lit("20"), year)
+    iso = F.concat(year, F.lit("-"), _month_number(key, mapping), F.lit("-"), F.regexp_extract(s, pattern, 1))
+    return F.when(s.rlike(pattern), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def parse_indonesian_short(col: Column | str) -> Column:

@@ -47,9 +47,11 @@ def sellout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(rows: DataFrame) -> DataFrame:
     """One row per extract file: chain, measure, window, month and centre from its name."""
+    # The filter on the count keeps this per-file aggregate in the plan, so names are
+    # parsed once per file rather than once per row.
     files = rows.groupBy("src_file").agg(
         F.max("file_modified").alias("modified"), F.count(F.lit(1)).alias("rows")
-    )
+    ).where(F.col("rows") > 0)
     stem = F.regexp_replace(file_name("src_file"), r"\.csv$", "")
     ok = stem.rlike(EXTRACT_NAME)
 

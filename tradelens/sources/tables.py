@@ -15,6 +15,17 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw table ``name`` under ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """The raw table ``name`` under ``data_dir``.
+
+    A Parquet file with a single row group is read by a single task. When the scan has
+    fewer splits than the cluster has cores, ``spread`` hands the rows out round-robin so
+    per-row parsing runs on every core; a large table already has enough splits and is
+    left as read.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
