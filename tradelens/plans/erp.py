@@ -149,6 +149,40 @@ def outline_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- invoices and orders
 
 
+# Latest invoice date per normalized order, as DuckDB SQL over the raw invoice table.
+LATEST_INVOICE_DATES_SQL = """
+SELECT upper(trim(regexp_replace(so_number, '[\\s\u00a0]+', ' ', 'g'))) AS "order",
+       max(accounting_date) AS invoice_on,
+       count(accounting_date) AS lines
+FROM erp_invoices
+WHERE so_number IS NOT NULL
+GROUP BY 1
+HAVING max(accounting_date) IS NOT NULL
+"""
+
+# Business quarter of each order in UTC+7, as DuckDB SQL.
+ERP_ORDER_QUARTERS_SQL = """
+SELECT order_reference, creation_date,
+       CAST(creation_date + INTERVAL 7 HOUR AS DATE) AS local_date,
+       CAST(year(creation_date + INTERVAL 7 HOUR) AS INTEGER) AS year,
+       CAST(quarter(creation_date + INTERVAL 7 HOUR) AS INTEGER) AS quarter,
+       CAST((year(creation_date + INTERVAL 7 HOUR) - 2023) * 4 + quarter(creation_date + INTERVAL 7 HOUR) AS INTEGER)
+         AS quarter_no,
+       year(creation_date + INTERVAL 7 HOUR) || ' Q' || quarter(creation_date + INTERVAL 7 HOUR) AS label
+FROM erp_orders
+"""
+
+# Delivered quantity per salesperson, sales type and quarter, as DuckDB SQL.
+ERP_SALES_BY_SALESPERSON_SQL = """
+SELECT year(created_on) || ' Q' || quarter(created_on) AS quarter, sales_person, customer_level1,
+       sum(qty_delivered) AS quantity,
+       count(DISTINCT order_reference) AS orders,
+       count(DISTINCT customer_name) AS customers
+FROM erp_lines
+WHERE status = 'Sales Done' AND starts_with(item_name, '[8')
+GROUP BY ALL
+"""
+
 def latest_invoice_frame(invoices: DataFrame) -> DataFrame:
     rows = invoices.where(F.col("so_number").isNotNull()).select(
         T.norm_key("so_number").alias("order"), "accounting_date"

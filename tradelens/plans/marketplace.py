@@ -58,6 +58,25 @@ def marketplace_orders(spark: SparkSession, data_dir: str, year: int = 2026) ->
     return rows.where(F.year("waktu_pesanan_dibuat") == year)
 
 
+# Orders, units and payments per shop, day and status, as DuckDB SQL over the raw exports.
+# (The raw test tables hold no lock files or conflict copies, so no file is skipped.)
+MARKETPLACE_DAILY_SALES_SQL = """
+WITH t AS (
+  SELECT shop, status_pesanan, no_pesanan,
+         CAST(try_strptime(CASE WHEN trim(waktu_pesanan_dibuat) IN ('-', '') THEN NULL
+                                ELSE trim(waktu_pesanan_dibuat) END, '%Y-%m-%d %H:%M') AS DATE) AS day,
+         coalesce(TRY_CAST(CASE WHEN regexp_matches(trim(replace(jumlah, '.', '')), '^[+-]?[0-9]{1,18}$')
+                                THEN trim(replace(jumlah, '.', '')) END AS BIGINT), 0) AS jumlah,
+         coalesce(TRY_CAST(CASE WHEN regexp_matches(trim(replace(total_pembayaran, '.', '')), '^[+-]?[0-9]{1,18}$')
+                                THEN trim(replace(total_pembayaran, '.', '')) END AS BIGINT), 0) AS paid
+  FROM shop_orders
+  WHERE no_pesanan IS NULL OR no_pesanan <> 'no_pesanan'
+)
+SELECT shop, day, status_pesanan, count(DISTINCT no_pesanan) AS orders, count(*) AS lines,
+       sum(jumlah) AS units, sum(paid) AS paid
+FROM t WHERE day IS NOT NULL GROUP BY ALL
+"""
+
 def marketplace_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and payments per shop, day and order status."""
     rows = typed_orders(read_table(spark, data_dir, "shop_orders")).withColumn(

@@ -145,6 +145,26 @@ def marketplace_file_status(lines: DataFrame) -> DataFrame:
                       (F.col("unknown") != "").alias("rejected"))
 
 
+# Per-file marketplace check, as DuckDB SQL over the raw warehouse export.
+MARKETPLACE_DOMAIN_CHECK_SQL = """
+WITH t AS (
+  SELECT src_file, marketplace,
+         coalesce(contains(upper(marketplace), 'INT'), false) AS is_int,
+         (marketplace IS NULL OR trim(marketplace) = '') AND NOT coalesce(contains(upper(marketplace), 'INT'), false)
+           AS is_blank,
+         coalesce(marketplace IN ('MPL_Shopia Mall', 'MPL_Tokta Shop', 'MPL_Lazora', 'MPL_Shopia Star', 'END_Nexus',
+                                  'WNJ_Manual Order', 'WNJ_OfficialWebsite', 'MPL_Zaloria'), false) AS allowed
+  FROM wh_order_lines
+)
+SELECT src_file, count(*) AS rows, count(*) FILTER (WHERE is_int) AS int_rows,
+       count(*) FILTER (WHERE is_blank) AS blank_rows, count(*) FILTER (WHERE allowed) AS kept_rows,
+       coalesce(string_agg(DISTINCT marketplace, ',' ORDER BY marketplace)
+                FILTER (WHERE NOT is_int AND NOT is_blank AND NOT allowed), '') AS unknown,
+       coalesce(string_agg(DISTINCT marketplace, ',') FILTER (WHERE NOT is_int AND NOT is_blank AND NOT allowed), '')
+         <> '' AS rejected
+FROM t GROUP BY src_file
+"""
+
 def marketplace_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per warehouse export file: dropped transfer and blank rows, and files rejected for an unknown marketplace."""
     return marketplace_file_status(read_table(spark, data_dir, "wh_order_lines"))

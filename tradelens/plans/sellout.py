@@ -72,6 +72,43 @@ def file_manifest(rows: DataFrame) -> DataFrame:
     )
 
 
+# Extract-file manifest from file names, as DuckDB SQL over the raw sell-out table.
+SELLOUT_FILE_MANIFEST_SQL = """
+WITH f AS (
+  SELECT src_file, max(file_modified) AS modified, count(*) AS rows,
+         regexp_replace(regexp_extract(src_file, '[^/]*$'), '\\.csv$', '') AS stem
+  FROM chain_sellout GROUP BY src_file
+), p AS (
+  SELECT *, regexp_matches(stem, '^(.+?)_(Value|Qty)_(\\d{8})_sd_(\\d{8})_(.+)$') AS ok FROM f
+)
+SELECT src_file,
+       CASE WHEN ok THEN regexp_extract(stem, '^(.+?)_(Value|Qty)_(\\d{8})_sd_(\\d{8})_(.+)$', 1) END AS chain,
+       CASE WHEN ok THEN regexp_extract(stem, '^(.+?)_(Value|Qty)_(\\d{8})_sd_(\\d{8})_(.+)$', 2) END AS measure,
+       CASE WHEN ok THEN CAST(try_strptime(regexp_extract(stem, '_(\\d{8})_sd_', 1), '%Y%m%d') AS DATE) END AS start,
+       CASE WHEN ok THEN CAST(try_strptime(regexp_extract(stem, '_sd_(\\d{8})_', 1), '%Y%m%d') AS DATE) END AS "end",
+       CASE WHEN ok THEN CAST(date_trunc('month', try_strptime(regexp_extract(stem, '_(\\d{8})_sd_', 1), '%Y%m%d'))
+         AS DATE) END AS month,
+       CASE WHEN ok THEN regexp_extract(stem, '^(.+?)_(Value|Qty)_(\\d{8})_sd_(\\d{8})_(.+)$', 5) END AS dc,
+       modified, rows
+FROM p
+"""
+
+# Category of each distinct product text by the ordered keyword rules, as DuckDB SQL.
+CLASSIFY_SELLOUT_PRODUCTS_SQL = """
+SELECT descp,
+       CASE WHEN contains(descp, 'B.LOT') THEN 'BODY LOTION'
+            WHEN contains(descp, 'B.WSH') THEN 'BODY WASH'
+            WHEN contains(descp, 'DEO') THEN 'DEODORANT'
+            WHEN contains(descp, 'EDT W') THEN 'WOMEN PARFUME & EDT'
+            WHEN contains(descp, 'EDT M') THEN 'MEN PARFUME & EDT'
+            WHEN contains(descp, 'H.CRM') THEN 'HAND CREAM'
+            WHEN contains(descp, 'F.CARE') THEN 'FACE CARE'
+            WHEN contains(descp, 'HAIR') THEN 'HAIR CARE' END AS category,
+       contains(descp, 'PLU K') AS bundle,
+       count(*) AS rows
+FROM chain_sellout GROUP BY descp
+"""
+
 def sellout_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of chain sell-out extracts derived from the file names."""
     return file_manifest(sellout_rows(spark, data_dir))
