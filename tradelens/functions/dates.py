@@ -28,42 +28,37 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _month_number(token: Column, mapping: dict[str, int]) -> Column:
-    """Month number as text from a month token, by a chain of literal comparisons."""
-    out = None
-    for k, v in mapping.items():
-        cond = token == k
-        out = F.when(cond, F.lit(str(v))) if out is None else out.when(cond, F.lit(str(v)))
-    return out
+# Indonesian month abbreviations that differ from the English ones, with their English spelling.
+ID_TO_EN = [("Mei", "May"), ("Agu", "Aug"), ("Okt", "Oct"), ("Des", "Dec")]
 
 
-def parse_dmy_abbrev(col: Column | str, months: dict[str, int] | None = None, case_blind: bool = True,
-                     sep: str = "-", two_digit_year: bool = True) -> Column:
+def parse_dmy_abbrev(col: Column | str, case_blind: bool = True, sep: str = "-", two_digit_year: bool = True,
+                     months: list[str] | None = None) -> Column:
     """'dd-Mon-yy' (or 'd Mon yyyy' with sep=' ' and two_digit_year=False) to a date.
 
-    ``months`` maps lower-case abbreviations to month numbers; with ``case_blind=False`` the
-    abbreviation must match one of the keys' capitalised spellings exactly. Invalid dates
+    The month may be an English or an Indonesian abbreviation; with ``months`` only those
+    spellings are accepted, matched exactly unless ``case_blind``. The Indonesian names are
+    rewritten to English and the text is parsed once by ``try_to_date``; invalid dates
     (such as 31 February) are null.
     """
-    months = months or {**MONTHS_EN, **MONTHS_ID_EXTRA}
-    year_re = r"(\d{2})" if two_digit_year else r"(\d{4})"
+    names = months or sorted({m.capitalize() for m in MONTHS_EN} | {m.capitalize() for m in MONTHS_ID_EXTRA})
+    year_re = r"\d{2}" if two_digit_year else r"\d{4}"
     sep_re = r"\s+" if sep == " " else sep
-    pattern = rf"^\s*(\d{{1,2}}){sep_re}([A-Za-z]{{3}}){sep_re}{year_re}\s*$"
-    s = _c(col).cast("string")
-    mon = F.regexp_extract(s, pattern, 2)
-    key = F.lower(mon) if case_blind else mon
-    mapping = months if case_blind else {k.capitalize(): v for k, v in months.items()}
-    year = F.regexp_extract(s, pattern, 3)
-    if two_digit_year:
-        year = F.concat(F.lit("20"), year)
-    iso = F.concat(year, F.lit("-"), _month_number(key, mapping), F.lit("-"), F.regexp_extract(s, pattern, 1))
-    return F.when(s.rlike(pattern), F.try_to_date(iso, "yyyy-M-d"))
+    flags = "(?i)" if case_blind else ""
+    pattern = rf"{flags}^\s*\d{{1,2}}{sep_re}({'|'.join(names)}){sep_re}{year_re}\s*$"
+    s = F.trim(_c(col).cast("string"))
+    text = s
+    for ind, eng in ID_TO_EN:
+        text = F.regexp_replace(text, rf"(?i)(?<=^|[\s-]){ind}(?=$|[\s-])", eng)
+    if sep == " ":
+        text = F.regexp_replace(text, r"\s+", " ")
+    fmt = f"d{sep}MMM{sep}{'yy' if two_digit_year else 'yyyy'}"
+    return F.when(s.rlike(pattern), F.try_to_date(text, fmt))
 
 
 def parse_indonesian_short(col: Column | str) -> Column:
-    """Chain extract date 'dd-Mon-yy' with the Indonesian abbreviations, year 20yy."""
-    mapping = {m.lower(): i + 1 for i, m in enumerate(MONTHS_ID)}
-    return parse_dmy_abbrev(col, mapping, case_blind=False)
+    """Chain extract date 'dd-Mon-yy' with the Indonesian abbreviations (exact case), year 20yy."""
+    return parse_dmy_abbrev(col, case_blind=False, months=MONTHS_ID)
 
 
 def parse_day_first(col: Column | str) -> Column:
