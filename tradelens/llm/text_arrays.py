@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+WIDE_SLICE_BYTES = 4 << 20  # where distinct words are worked on once per slice, a larger one saves work
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
@@ -40,11 +41,11 @@ def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for later slices of up to a few million bytes."""
     known = _powers.get(kind)
     if known is None or len(known) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = max(n, WIDE_SLICE_BYTES + 1)
         known = np.full(size, base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        if size <= 4 * SLICE_BYTES:
+        if size <= 2 * WIDE_SLICE_BYTES:
             _powers[kind] = known
     return known[:n]
 
