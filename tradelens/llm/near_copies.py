@@ -9,9 +9,10 @@ could only bring larger values, so its rounds end there; a document with more sh
 slots takes a few rounds.
 
 Documents with equal sets form a class, and only its smallest document is compared. Band
-keys bring similar classes together. A first pass checks each class against the smallest
-one under its key; a second pass compares what these links left apart. So a group of n
-copies costs about n checks, not n * n. Every link is confirmed on the full sets.
+keys bring similar classes together. In each round, a class is checked against one other
+from a group that it isn't linked to yet; so a group of n copies costs about n checks, not
+n * n. When few checks still link, all pairs left apart under a key are compared by their
+signatures, and those that look alike are checked. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 SLOTS = 128
 BAND_ROWS = 6
 BANDS = SLOTS // BAND_ROWS
+FEW_LINKS = 0.1  # share of checks that link, below which rounds of one check per document give way to all remaining pairs
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -107,7 +109,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
-    pairs = settle(pairs.distinct())
+    pairs = settle(pairs)
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     sets = settle(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items array<long>"))
     sides = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("left_items")), "a")
@@ -136,24 +138,32 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
 
     leads = full.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    entries = leads.select("doc_id", F.explode("keys").alias("key"))
-    shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    entries = settle(entries.join(shared, "key"))
-    star = _linked(entries.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")), texts, percent)
-
-    # what shares a key with documents of another group so far, and looks alike by the signature
-    group = connected_components(star)
-    placed = settle(entries.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .select("key", "doc_id", "first", F.coalesce("component", "doc_id").alias("group")))
-    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high and n > 2")
-    apart = settle(placed.join(settle(mixed.select("key")), "key").join(leads.select("doc_id", "sketch"), "doc_id"))
+    entries = leads.select("doc_id", F.col("doc_id").alias("group"), F.explode("keys").alias("key"))
+    links, turn = copies, 0
+    while True:
+        # under each key with documents of several groups, one document stands for the others to be checked against
+        order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
+        heads = entries.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                           F.min_by(F.struct("doc_id", "group"), order).alias("head")).where("low < high")
+        entries = settle(entries.join(settle(heads.select("key", "head")), "key"))
+        pairs = settle(entries.where("group <> head.group").groupBy(F.col("doc_id").alias("a")).agg(F.min("head.doc_id").alias("b")))
+        found = _linked(pairs, texts, percent)
+        links, turn = links.unionByName(found), turn + 1
+        groups = connected_components(links)
+        entries = (entries.drop("group", "head").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                   .select("key", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+        if found.count() <= FEW_LINKS * pairs.count():
+            break
+
+    # what is left apart under a key and looks alike by the signature
+    mixed = entries.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    apart = settle(entries.join(settle(mixed.select("key")), "key").join(leads.select("doc_id", "sketch"), "doc_id"))
     one, two = apart.alias("one"), apart.alias("two")
     alike = F.aggregate(F.zip_with("one.sketch", "two.sketch", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
     rest = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.doc_id") > F.col("two.doc_id"))
-                     & (F.col("one.group") != F.col("two.group")) & (F.col("two.doc_id") != F.col("two.first"))
-                     & (alike >= _least_equal_slots(percent)))
+                     & (F.col("one.group") != F.col("two.group")) & (alike >= _least_equal_slots(percent)))
             .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")))
-    links = copies.unionByName(star).unionByName(_linked(rest, texts, percent))
+    links = links.unionByName(_linked(rest.distinct(), texts, percent))
     groups = settle(connected_components(links))
     return (features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
