@@ -1,9 +1,8 @@
 """Master-data lookups and first-row-wins deduplication.
 
 Masters (product, area, channel, postcode, customer, city) are small dimension tables
-whose keys are free text and not unique. Facts are joined to them with left joins; the
-master side is broadcast only after its row count has been checked against a bound, and
-otherwise the join falls back to a shuffle join (which AQE may still convert at runtime).
+whose keys are free text and not unique. Facts are joined to them with left joins without
+a hint: Spark broadcasts a master from its size, when planning or at run time.
 
 First-row-wins is an aggregation (``min_by`` over a struct ordering), not a window: the
 aggregate combines partially on the map side, so a hot key holding a large share of rows
@@ -17,30 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may hold and still be broadcast. Masters are a few thousand rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large side. The
-    answer is remembered per plan (``semanticHash``), so a master used by many lookups in
-    one application is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint on ``df`` only when it has at most ``max_rows`` rows; else a shuffle join."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys`` value: the row with the least ``order_by``; null keys form one group.
@@ -56,16 +31,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return agg.select(*keys, *[F.col("_first").getField(c).alias(c) for c in others])
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def lookup(facts: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]], take: Sequence[str],
-           null_safe: bool = True, broadcast_check: bool = True) -> DataFrame:
+           null_safe: bool = True) -> DataFrame:
     """Left join ``facts`` to ``dim`` on (fact column, dim column) ``pairs``, adding ``take``.
 
     Null matches null when ``null_safe``. Duplicate dim keys multiply fact rows, as a plain
@@ -74,8 +41,6 @@ def lookup(facts: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]], t
     dim_cols = list(dict.fromkeys([rc for _, rc in pairs] + list(take)))
     alias = {c: f"_lk_{i}" for i, c in enumerate(dim_cols)}
     d = dim.select(*[F.col(c).alias(alias[c]) for c in dim_cols])
-    if broadcast_check:
-        d = broadcast_if_small(d)
     cond = None
     for lc, rc in pairs:
         lcol, rcol = facts[lc], d[alias[rc]]

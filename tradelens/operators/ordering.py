@@ -1,9 +1,8 @@
 """Ordering helpers that stay distributed.
 
-A ``row_number`` over a window without ``partitionBy`` moves every row into one task. A
-global rank here is computed instead from a range-partitioned sort: each range partition
-numbers its own rows, and a small table of per-partition counts turns those local
-numbers into global ones.
+A ``row_number`` over a window without ``partitionBy`` moves every row into one task. Here
+the rows are sorted once across the cluster and written down with their place, and a small
+table of counts per partition turns places into ranks.
 """
 
 from __future__ import annotations
@@ -14,32 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tradelens.session import written
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+# monotonically_increasing_id holds the partition above these bits and the row's place below
+PLACE_BITS = 33
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order`` across the whole table.
 
-    ``order`` should be a total order (add tie-break columns); rows with equal sort keys
-    land in the same range partition, so ties are still numbered consistently.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("int")).drop(
-        "_pid", "_rn", "_off"
-    )
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` with a 1-based ``name`` column.
-
-    ``orderBy().limit(k)`` runs as a per-partition top-k and a merge of k rows per
-    partition, so only ``k`` rows per partition ever move.
+    Every number from 1 to the row count occurs once. ``order`` should be a total order (add
+    tie-break columns) where the numbering of ties matters.
     """
-    head = df.orderBy(*order).limit(k)
-    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    placed = written(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    partition = F.shiftright("_at", PLACE_BITS)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(partition.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))  # a row per partition
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.withColumn("_pid", partition).join(F.broadcast(offsets), "_pid").withColumn(
+        name, (F.col("_off") + place + 1).cast("int")).drop("_pid", "_at", "_off")

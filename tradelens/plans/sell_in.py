@@ -20,6 +20,7 @@ from tradelens.functions import dates as D
 from tradelens.functions import numbers as N
 from tradelens.functions import text as T
 from tradelens.operators.lookups import first_per_key, lookup, lookup_flag
+from tradelens.session import written
 from tradelens.sources import masters as M
 from tradelens.sources.tables import read_table
 
@@ -368,11 +369,22 @@ def accounting_feed(net_sales: DataFrame) -> DataFrame:
     )
 
 
-def offline_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three offline feeds conformed to one layout, before any lookup."""
-    estock = estock_feed(read_table(spark, data_dir, "estock_lines"))
-    erp = erp_feed(read_table(spark, data_dir, "erp_lines"))
-    acct = accounting_feed(accounting_net_sales(spark, data_dir))
+def offline_feeds(spark: SparkSession, data_dir: str, first_month: str | None = None,
+                  last_month: str | None = None) -> DataFrame:
+    """The three offline feeds conformed to one layout, before any lookup.
+
+    The months ('yyyy-MM') bound the raw sent_on, so the scans skip what lies outside.
+    """
+    def within(rows: DataFrame) -> DataFrame:
+        if first_month is not None:
+            rows = rows.where(F.col("sent_on") >= F.lit(D.month_bounds(first_month)[0]).cast(rows.schema["sent_on"].dataType))
+        if last_month is not None:
+            rows = rows.where(F.col("sent_on") < F.lit(D.month_bounds(last_month)[1]).cast(rows.schema["sent_on"].dataType))
+        return rows
+
+    estock = estock_feed(within(read_table(spark, data_dir, "estock_lines")))
+    erp = erp_feed(within(read_table(spark, data_dir, "erp_lines")))
+    acct = accounting_feed(within(accounting_net_sales(spark, data_dir)))
     return estock.unionByName(erp).unionByName(acct)
 
 
@@ -417,7 +429,7 @@ def sell_in_all_months(spark: SparkSession, data_dir: str, first_month: str | No
     ``first_month``/``last_month`` ('yyyy-MM') bound the months kept.
     """
     cells = M.master_cells(spark, data_dir)
-    base = offline_with_masters(offline_feeds(spark, data_dir), cells)
+    base = offline_with_masters(offline_feeds(spark, data_dir, first_month, last_month), cells)
     online_group = F.coalesce(F.col("channel_group") == "ONLINE", F.lit(False))
     offline = base.select(
         D.month_start("sent_on").alias("month"),
@@ -648,35 +660,30 @@ def volume_check(spark: SparkSession, data_dir: str, baseline: DataFrame | None
     return volume_check_frame(current, baseline, tolerance)
 
 
+def double_counted_orders(primary: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Per month of sent_on: orders of either side, and those that the month has on both (null is a month of its own)."""
+    sides = primary.select("order_number", "quantity", "sent_on", F.lit(True).alias("_p")).unionByName(
+        warehouse.select("order_number", "quantity", "sent_on", F.lit(False).alias("_p")))
+    qty = lambda side: F.sum(F.when(side, F.col("quantity")))
+    orders = sides.groupBy(D.month_start("sent_on").alias("month"), F.coalesce("order_number", F.lit("")).alias("_order")).agg(
+        F.max("_p").alias("_in_p"), F.min("_p").alias("_all_p"), qty(F.col("_p")).alias("p_qty"), qty(~F.col("_p")).alias("w_qty"))
+    named = F.col("_order") != ""
+    both = named & F.col("_in_p") & ~F.col("_all_p")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0).cast("long"))
+    return orders.groupBy("month").agg(
+        F.count_if(named & F.col("_in_p")).alias("p_orders"), F.count_if(named & ~F.col("_all_p")).alias("w_orders"), F.count_if(both).alias("both"),
+        total(F.col("p_qty")).alias("p_qty"), total(F.col("w_qty")).alias("w_qty"), total(F.when(both, F.col("p_qty"))).alias("both_qty"))
+
+
 def online_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online sales counted twice in the all-channel table, per month of sent_on."""
     rows = all_channel_tagged(spark, data_dir)
-    p = rows.where((F.col("_side") == "p") & (F.col("_channel_group") == "ONLINE"))
-    w = rows.where(F.col("_side") == "w")
-    both = p.select("order_number").where(F.col("order_number") != "").distinct().join(
-        w.select("order_number").where(F.col("order_number") != "").distinct(), "order_number", "left_semi"
-    ).withColumn("_in_w", F.lit(True))
-    tagged = p.select("order_number", "quantity", "sent_on", F.lit("p").alias("_side")).unionByName(
-        w.select("order_number", "quantity", "sent_on", F.lit("w").alias("_side"))
-    ).join(both, "order_number", "left")
-    month = D.month_start("sent_on").alias("month")
-    is_p, is_w = F.col("_side") == "p", F.col("_side") == "w"
-    num = F.when(F.col("order_number") != "", F.col("order_number"))
-    in_w = F.coalesce(F.col("_in_w"), F.lit(False))
-    zero = F.lit(0).cast("long")
-    return tagged.groupBy(month).agg(
-        F.count_distinct(F.when(is_p, num)).alias("p_orders"),
-        F.count_distinct(F.when(is_w, num)).alias("w_orders"),
-        F.count_distinct(F.when(in_w, num)).alias("both"),
-        F.coalesce(F.sum(F.when(is_p, F.col("quantity"))), zero).alias("p_qty"),
-        F.coalesce(F.sum(F.when(is_w, F.col("quantity"))), zero).alias("w_qty"),
-        F.coalesce(F.sum(F.when(is_p & in_w, F.col("quantity"))), zero).alias("both_qty"),
-    )
+    return double_counted_orders(rows.where((F.col("_side") == "p") & (F.col("_channel_group") == "ONLINE")), rows.where(F.col("_side") == "w"))
 
 
 def sell_in_sheet_parts(spark: SparkSession, data_dir: str, month: str = "2026-01",
                         split_days: tuple[int, ...] = (15,), max_rows: int = 1_048_575) -> DataFrame:
-    """Cut a month's online sell-in at ``split_days`` and count each part against ``max_rows``."""
+    """Cut a month's online sell-in at ``split_days``; a part with more than ``max_rows`` rows is an error."""
     import calendar
 
     year, mon = int(month[:4]), int(month[5:7])
@@ -706,7 +713,11 @@ def sell_in_sheet_parts(spark: SparkSession, data_dir: str, month: str = "2026-0
         F.col("last_day").cast("date"),
         F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"),
     )
-    return out.withColumn("ok", F.col("rows") <= max_rows)
+    checked = written(out.withColumn("ok", F.col("rows") <= max_rows), "sheet-parts")
+    over = [r["part"] for r in checked.where("not ok").select("part").collect()]  # a few parts a month
+    if over:
+        raise ValueError(f"parts {over} of {month} have more than {max_rows} rows")
+    return checked
 
 
 def returns_by_item(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tradelens.functions import dates as D
 from tradelens.functions import numbers as N
 from tradelens.functions import text as T
 from tradelens.operators.lookups import first_per_key, lookup
+from tradelens.session import written
 from tradelens.sources import masters as M
 from tradelens.sources.grids import file_name
 from tradelens.sources.tables import read_table
@@ -72,6 +73,11 @@ def file_manifest(rows: DataFrame) -> DataFrame:
     )
 
 
+def manifest_table(rows: DataFrame) -> DataFrame:
+    """The manifest written as a small table: rows joined to it by file are then not shuffled by file name."""
+    return written(file_manifest(rows), "manifest")
+
+
 # Extract-file manifest from file names, as DuckDB SQL over the raw sell-out table.
 SELLOUT_FILE_MANIFEST_SQL = """
 WITH f AS (
@@ -162,7 +168,7 @@ def store_and_stock_feeds_frame(rows: DataFrame, manifest: DataFrame) -> DataFra
 def store_and_stock_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract rows, unchanged, of the newest complete cut of each month."""
     rows = sellout_rows(spark, data_dir)
-    return store_and_stock_feeds_frame(rows, file_manifest(rows))
+    return store_and_stock_feeds_frame(rows, manifest_table(rows))
 
 
 def branch_sell_out_frame(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -191,7 +197,7 @@ def branch_sell_out_frame(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def branch_sell_out_rows(spark: SparkSession, data_dir: str, end_day: int | None = None) -> DataFrame:
     rows = sellout_rows(spark, data_dir)
-    manifest = file_manifest(rows)
+    manifest = manifest_table(rows)
     return branch_sell_out_frame(rows, chosen_files(manifest, complete_cuts(manifest, end_day)))
 
 
@@ -347,14 +353,14 @@ def merged_window_rows(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 def merge_sellout_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """From overlapping extracts, each date keeps all its rows from the newest file holding it."""
     rows = sellout_rows(spark, data_dir)
-    merged = merged_window_rows(rows, file_manifest(rows))
+    merged = merged_window_rows(rows, manifest_table(rows))
     return merged.select("src_file", "date", "row_no", "kode_branch", "plu", "descp", "measure")
 
 
 def dekad_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell-out quantity per chain, product and dekad from the merged Qty extracts."""
     rows = sellout_rows(spark, data_dir)
-    merged = merged_window_rows(rows, file_manifest(rows)).where(F.col("kind") == "Qty")
+    merged = merged_window_rows(rows, manifest_table(rows)).where(F.col("kind") == "Qty")
     qty = merged.select("chain", "date", "plu", N.whole_number("measure").alias("qty")).where(F.col("qty").isNotNull())
     return qty.groupBy("chain", D.dekad_start("date").alias("dekad_start"), "plu").agg(
         F.sum("qty").alias("qty"),
@@ -367,7 +373,7 @@ def dekad_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days without merged sell-out rows per extract series, through the last day its files cover."""
     rows = sellout_rows(spark, data_dir)
-    manifest = file_manifest(rows)
+    manifest = manifest_table(rows)
     series = manifest.where(F.col("month").isNotNull()).groupBy(
         "chain", "dc", F.col("measure"), "month"
     ).agg(F.max("end").alias("through"))
@@ -383,7 +389,7 @@ def day_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract's row dates against the window its name states."""
     rows = sellout_rows(spark, data_dir)
-    manifest = file_manifest(rows)
+    manifest = manifest_table(rows)
     dated = rows.select("src_file", D.parse_indonesian_short("tgl").alias("date"))
     stats = dated.join(manifest.select("src_file", "start", "end"), "src_file").groupBy(
         "src_file"
