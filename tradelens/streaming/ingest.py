@@ -3,9 +3,11 @@
 New files are read with Structured Streaming's file source and a declared schema; the
 checkpoint records which files were processed, so a restart resumes where it stopped.
 Each micro-batch is typed and validated with the same code as the batch job and written
-with dynamic partition overwrite on ``source`` (the export file): a replayed batch, or a
-file landing again with newer content, replaces that file's rows instead of adding to
-them. Each export file must land whole in one landing file.
+with dynamic partition overwrite on ``source`` (the export file), so a replayed batch or a
+file landing again replaces that file's rows instead of adding to them. A file without
+accepted rows (it was rejected, or all its rows were dropped) gets one row marked as absent,
+which replaces what an earlier version of the file left. Each export file must land whole in
+one landing file.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.plans.sell_in import warehouse_orders_frame
+from tradelens.streaming.landing import LANDED, newest_landing, run_landed
 
 ORDER_TABLE_COLUMNS = [
     "source", "marketplace", "created_on", "sent_on", "order_number", "item_name", "order_status",
@@ -23,28 +26,25 @@ ORDER_TABLE_COLUMNS = [
 
 def _write_batch(product_master: DataFrame, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        orders = warehouse_orders_frame(batch, product_master).select(*ORDER_TABLE_COLUMNS)
-        (orders.repartition("source").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source").parquet(table_dir))
+        rows = newest_landing(batch).drop(LANDED)
+        orders = warehouse_orders_frame(rows, product_master).select(*ORDER_TABLE_COLUMNS).withColumn("present", F.lit(True))
+        empty = batch.select(F.col("src_file").alias("source")).distinct().join(orders.select("source").distinct(), "source", "left_anti")
+        (orders.unionByName(empty.withColumn("present", F.lit(False)), allowMissingColumns=True).repartition("source")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(table_dir))
 
     return write
 
 
 def ingest_new_files(spark: SparkSession, landing_dir: str, schema, product_master: DataFrame, table_dir: str,
                      checkpoint_dir: str, files_per_batch: int | None = None) -> None:
-    """Process every landing file not yet processed, then stop (``availableNow``)."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(landing_dir)
-    query = (stream.writeStream.foreachBatch(_write_batch(product_master, table_dir))
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Process every landing file not yet processed, then stop."""
+    run_landed(spark, landing_dir, schema, checkpoint_dir, _write_batch(product_master, table_dir), files_per_batch)
 
 
 def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The published order table."""
-    return spark.read.parquet(table_dir).select(*ORDER_TABLE_COLUMNS).withColumn("source", F.col("source").cast("string"))
+    rows = spark.read.parquet(table_dir).where("present")
+    return rows.select(*ORDER_TABLE_COLUMNS).withColumn("source", F.col("source").cast("string"))
 
 
 def diff_builds(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -1,18 +1,15 @@
 """Streamed sell-out with late restatements.
 
 Chains resend overlapping extracts; for each series (chain, centre, measure) and date the
-newest extract holding that date wins, whatever order the files arrive in. The job keeps
-each (series, date)'s winning file as state, and every micro-batch:
-
-1. finds the winner candidates among the batch's files,
-2. merges them with the stored winners (greatest (end, file) wins, so a replayed older
-   file never displaces a newer one),
-3. recomputes daily totals only for the (series, date) pairs whose winner changed, and
-4. rewrites only the months holding those pairs in the published table.
-
-No watermark is used, since a watermark would drop exactly the late corrections this job
-exists for. State is written per batch id and read back from the last earlier batch, so
-a replayed batch recomputes the same result.
+newest extract holding that date wins, whatever order the files arrive in. The job keeps the
+daily totals of every extract file, and every micro-batch
+
+1. replaces the totals of the files that landed (the newest landing of each), and
+2. rebuilds the months that these files have or had dates in, from the totals of all files.
+
+Both steps give the same result when a batch is replayed. No watermark is used, since a
+watermark would drop exactly the late corrections this job exists for. Files and months that
+are left without rows get one row marked as absent, which replaces the earlier ones.
 """
 
 from __future__ import annotations
@@ -21,75 +18,49 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tradelens.functions import dates as D
 from tradelens.functions import numbers as N
-from tradelens.plans.sellout import file_manifest
+from tradelens.plans.sellout import file_manifest, merged_window_rows
+from tradelens.session import written
+from tradelens.streaming.landing import LANDED, newest_landing, path_exists, run_landed
 
-SERIES = ["chain", "dc", "kind"]
 TOTAL_KEYS = ["chain", "dc", "measure", "date", "kode_branch", "plu"]
 
 
-def _latest_state(spark: SparkSession, state_dir: str, before: int) -> DataFrame | None:
-    try:
-        states = spark.read.parquet(state_dir)
-    except AnalysisException:
-        return None
-    older = states.where(F.col("batch") < before)
-    last = older.agg(F.max("batch")).collect()[0][0]
-    if last is None:
-        return None
-    return older.where(F.col("batch") == last).drop("batch")
-
-
-def _daily_totals(rows: DataFrame) -> DataFrame:
+def _daily_totals(rows: DataFrame, *more: str) -> DataFrame:
     zero = F.lit(0).cast("long")
-    return rows.groupBy("chain", "dc", F.col("kind").alias("measure"), "date", "kode_branch", "plu").agg(
+    return rows.groupBy(*more, "chain", "dc", F.col("kind").alias("measure"), "date", "kode_branch", "plu").agg(
         F.coalesce(F.sum(N.whole_number("measure")), zero).alias("total"), F.count(F.lit(1)).alias("rows")
     ).withColumn("month", D.month_start("date"))
 
 
-def _process(spark: SparkSession, published_dir: str, state_dir: str, staging_root: str):
+def _replace(rows: DataFrame, keys: DataFrame, key: str, path: str) -> None:
+    """Overwrite the partitions of ``keys``; those without rows keep a mark only."""
+    empty = keys.join(rows.select(key).distinct(), key, "left_anti").withColumn("present", F.lit(False))
+    (rows.withColumn("present", F.lit(True)).unionByName(empty, allowMissingColumns=True).repartition(key)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
+
+
+def _process(spark: SparkSession, published_dir: str, totals_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        manifest = file_manifest(batch).select("src_file", "chain", "dc", F.col("measure").alias("kind"), "start", "end")
-        dated = batch.join(manifest, "src_file").withColumn("date", D.parse_indonesian_short("tgl")).where(
-            F.col("date").isNotNull() & (F.col("date") >= F.col("start")) & (F.col("date") <= F.col("end"))
-        )
-        cand = dated.groupBy(*SERIES, "date").agg(F.max(F.struct("end", "src_file")).alias("win"))
-        old = _latest_state(spark, state_dir, batch_id)
-        if old is None:
-            merged = cand.withColumn("changed", F.lit(True))
-        else:
-            joined = old.withColumnRenamed("win", "old_win").join(cand, [*SERIES, "date"], "full")
-            best = F.when(F.col("old_win").isNull(), F.col("win")).when(F.col("win").isNull(), F.col("old_win")).when(
-                F.col("win") > F.col("old_win"), F.col("win")).otherwise(F.col("old_win"))
-            merged = joined.select(*SERIES, "date", best.alias("win"),
-                                   (F.col("old_win").isNull() | (F.col("win") > F.col("old_win"))).alias("changed"))
-        merged = merged.withColumn("changed", F.coalesce("changed", F.lit(False)))
-        state_path = os.path.join(state_dir, f"batch={batch_id}")
-        merged.drop("changed").write.mode("overwrite").parquet(state_path)
-        merged = spark.read.parquet(state_path).join(
-            merged.where("changed").select(*SERIES, "date"), [*SERIES, "date"], "left_semi"
-        )
-        winners = merged.select(*SERIES, "date", F.col("win.src_file").alias("src_file"))
-        fresh = _daily_totals(dated.join(winners, [*SERIES, "date", "src_file"], "left_semi"))
-        affected = winners.select(F.col("kind").alias("measure"), "chain", "dc", "date").withColumn(
-            "month", D.month_start("date")
-        )
-        months = affected.select("month").distinct()
-        try:
-            current = spark.read.parquet(published_dir)
-            kept = current.join(months, "month", "left_semi").join(
-                affected.select("chain", "dc", "measure", "date"), ["chain", "dc", "measure", "date"], "left_anti"
-            )
-            rebuilt = kept.unionByName(fresh)
-        except AnalysisException:
-            rebuilt = fresh
-        staging = os.path.join(staging_root, f"batch={batch_id}")
-        rebuilt.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).repartition("month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(published_dir))
+        rows = newest_landing(batch).drop(LANDED)
+        manifest = file_manifest(rows).select("src_file", "chain", "dc", F.col("measure").alias("kind"), "start", "end")
+        dated = rows.join(F.broadcast(manifest), "src_file").withColumn("date", D.parse_indonesian_short("tgl")).where("date between start and end")
+        files = written(batch.select("src_file").distinct(), "landed-files")
+        fresh = written(_daily_totals(dated, "src_file", "end"), "file-totals")
+        months = fresh.select("month")
+        if path_exists(spark, totals_dir):
+            before = spark.read.parquet(totals_dir).where("present").withColumn("src_file", F.col("src_file").cast("string"))
+            months = months.unionByName(before.join(files, "src_file", "left_semi").select("month"))
+        months = written(months.distinct(), "changed-months")
+        _replace(fresh, files, "src_file", totals_dir)
+
+        totals = spark.read.parquet(totals_dir).where("present").withColumn("src_file", F.col("src_file").cast("string")).join(months, "month", "left_semi")
+        series = ["chain", "dc", "measure", "date"]
+        winner = totals.groupBy(*series).agg(F.max(F.struct("end", "src_file")).alias("win")).select(*series, F.col("win.src_file").alias("src_file"))
+        rebuilt = totals.join(winner, [*series, "src_file"], "left_semi").select(*TOTAL_KEYS, "total", "rows", "month")
+        _replace(rebuilt, months, "month", published_dir)
 
     return run
 
@@ -98,24 +69,16 @@ def restate_periods(spark: SparkSession, landing_dir: str, schema, published_dir
                     files_per_batch: int | None = None) -> None:
     """Process every landed extract file not yet processed, then stop.
 
-    ``work_dir`` holds the stream checkpoint, the winner state and staged months.
+    ``work_dir`` holds the stream checkpoint and the daily totals of each file.
     """
-    reader = spark.readStream.schema(schema).format("parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    run = _process(spark, published_dir, os.path.join(work_dir, "state"), os.path.join(work_dir, "staging"))
-    query = (reader.load(landing_dir).writeStream.foreachBatch(run)
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_landed(spark, landing_dir, schema, os.path.join(work_dir, "checkpoint"),
+               _process(spark, published_dir, os.path.join(work_dir, "file-totals")), files_per_batch)
 
 
 def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
-    return spark.read.parquet(published_dir).select(*TOTAL_KEYS, "total", "rows")
+    return spark.read.parquet(published_dir).where("present").select(*TOTAL_KEYS, "total", "rows")
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
     """The same daily totals computed in one batch over all rows (the stream's expected result)."""
-    from tradelens.plans.sellout import merged_window_rows
-
-    merged = merged_window_rows(rows, file_manifest(rows))
-    return _daily_totals(merged).select(*TOTAL_KEYS, "total", "rows")
+    return _daily_totals(merged_window_rows(rows, file_manifest(rows))).select(*TOTAL_KEYS, "total", "rows")
