@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
@@ -29,9 +29,10 @@ from tradelens.llm.tables import settle, table
 from tradelens.llm.text_arrays import mix, slices, windows
 
 SHINGLE_WORDS = 5
-SLOTS = 128
+SLOTS = 512
 BAND_ROWS = 6
-BANDS = SLOTS // BAND_ROWS
+BANDS = 21
+FIRST_SLOTS = 64  # compared before the whole signature
 FEW_LINKS = 0.1  # share of checks that link, below which rounds of one check per document give way to all remaining pairs
 
 
@@ -50,9 +51,9 @@ def shingle_sets(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarr
 def signatures(items: np.ndarray, begin: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     """SuperMinHash signature of each set, as (sets, slots) of uint32; an empty set gives all ones.
 
-    ``slots`` is a power of two. Item x visits slot (start + k * step) modulo ``slots`` in
+    ``slots`` is a power of two up to 1,024. Item x visits slot (start + k * step) modulo ``slots`` in
     round k, with start and odd step taken from x: a permutation. A value holds the round in
-    its upper 8 bits (at most 255 rounds) and random bits below.
+    its upper 10 bits and random bits below.
     """
     n = len(begin) - 1
     out = np.full(n * slots, 0xFFFFFFFF, np.uint32)
@@ -63,7 +64,7 @@ def signatures(items: np.ndarray, begin: np.ndarray, slots: int = SLOTS) -> np.n
         if not len(owner):
             break
         slot = ((start + np.uint64(k) * step) & np.uint64(slots - 1)).astype(np.int64)
-        value = (mix(seed + np.uint64(k)) >> np.uint64(40)).astype(np.uint32) | np.uint32(k << 24)
+        value = (mix(seed + np.uint64(k)) >> np.uint64(42)).astype(np.uint32) | np.uint32(k << 22)
         np.minimum.at(out, owner * slots + slot, value)
         filled = (out.reshape(n, slots) != 0xFFFFFFFF).all(axis=1)
         left = ~filled[owner]
@@ -138,42 +139,55 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
 
     leads = full.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    entries = leads.select("doc_id", F.col("doc_id").alias("group"), F.explode("keys").alias("key"))
+    entries = leads.select("doc_id", F.explode("keys").alias("key"))
+    shared = settle(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    entries = settle(entries.join(shared, "key"))
+    # the original of many copies shares keys with more of them than any copy does
+    near = settle(entries.groupBy("doc_id").agg(F.sum("n").alias("near")))
+    entries = entries.select("key", "doc_id").join(near, "doc_id").withColumn("group", F.col("doc_id"))
     links, turn = copies, 0
     while True:
         # under each key with documents of several groups, one document stands for the others to be checked against
-        order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
+        order = F.struct(F.xxhash64("doc_id", F.lit(turn))) if turn else F.struct(-F.col("near"), "doc_id")
         heads = entries.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                           F.min_by(F.struct("doc_id", "group"), order).alias("head")).where("low < high")
+                                           F.min_by(F.struct("doc_id", "group", "near"), order).alias("head")).where("low < high")
         entries = settle(entries.join(settle(heads.select("key", "head")), "key"))
-        pairs = settle(entries.where("group <> head.group").groupBy(F.col("doc_id").alias("a")).agg(F.min("head.doc_id").alias("b")))
+        best = F.min(F.struct(-F.col("head.near"), F.col("head.doc_id").alias("b"))).alias("best")
+        pairs = settle(entries.where("group <> head.group").groupBy(F.col("doc_id").alias("a")).agg(best).select("a", "best.b"))
         found = _linked(pairs, texts, percent)
         links, turn = links.unionByName(found), turn + 1
         groups = connected_components(links)
         entries = (entries.drop("group", "head").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .select("key", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+                   .select("key", "doc_id", "near", F.coalesce("component", "doc_id").alias("group")))
         if found.count() <= FEW_LINKS * pairs.count():
             break
 
     # what is left apart under a key and looks alike by the signature
     mixed = entries.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = settle(entries.join(settle(mixed.select("key")), "key").join(leads.select("doc_id", "sketch"), "doc_id"))
+    apart = settle(entries.join(settle(mixed.select("key")), "key").join(leads.select("doc_id", "n_shingles", "keys", "sketch"), "doc_id"))
     one, two = apart.alias("one"), apart.alias("two")
-    alike = F.aggregate(F.zip_with("one.sketch", "two.sketch", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+
+    def alike(slots: int) -> Column:
+        equal = F.zip_with(F.slice("one.sketch", 1, slots), F.slice("two.sketch", 1, slots), lambda x, y: x == y)
+        return F.size(F.filter(equal, lambda x: x)) >= _least_equal_slots(percent, slots)
+
     rest = (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.doc_id") > F.col("two.doc_id"))
-                     & (F.col("one.group") != F.col("two.group")) & (alike >= _least_equal_slots(percent)))
+                     & (F.col("one.group") != F.col("two.group"))
+                     & (100 * F.least("one.n_shingles", "two.n_shingles") >= percent * F.greatest("one.n_shingles", "two.n_shingles"))
+                     & (F.array_min(F.array_intersect("one.keys", "two.keys")) == F.col("one.key"))  # once for all keys they share
+                     & alike(FIRST_SLOTS) & alike(SLOTS))
             .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")))
-    links = links.unionByName(_linked(rest.distinct(), texts, percent))
+    links = links.unionByName(_linked(rest, texts, percent))
     groups = settle(connected_components(links))
     return (features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _least_equal_slots(percent: int) -> int:
-    """Equal slots that a pair at the threshold has but for one case in over a million (five deviations)."""
+def _least_equal_slots(percent: int, slots: int) -> int:
+    """Equal slots that a pair at the threshold has but for one case in 30,000 (four deviations)."""
     p = percent / 100
-    return int(SLOTS * p - 5 * (SLOTS * p * (1 - p)) ** 0.5)
+    return int(slots * p - 4 * (slots * p * (1 - p)) ** 0.5)
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
