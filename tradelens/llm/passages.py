@@ -3,13 +3,14 @@
 Every 50 consecutive words are a paragraph, wherever a line or sentence ends, so a passage
 is found inside any other text. The MinHash of a paragraph is its smallest five-word
 shingle under one hash function per band. Bands have a single row, which favours recall: a
-paragraph that is copied as it is always collides, one with a similarity of 0.8 does in 99 %
-of cases. Neighbouring paragraphs mostly share their smallest shingle, so about one word in
+paragraph that is copied as it is collides in all bands, one with a similarity of 0.8 in each
+with a probability of 0.8. Neighbouring paragraphs mostly share their smallest shingle, so about one word in
 23 gives a row per band.
 
 Under each shared shingle, all documents are paired with one of them: the smallest doc_id in
-the first band, the first by a hash of doc_id in the others, so that a document which has
-the shingle by chance doesn't hide a passage. The two texts of a pair are then compared: the passage must hold 50 words, and the exact Jaccard similarity of
+the first two bands, the first in another order in the third, so that a document which has
+the shingle by chance seldom hides a passage. Pairs that collide once only have a phrase in
+common; the texts of the others are then compared: the passage must hold 50 words, and the exact Jaccard similarity of
 its shingles to the aligned part of the other text must reach the threshold. The copy in the
 document with the larger doc_id is the one to remove, so one copy of all content stays.
 """
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.tables import settle, table
+from tradelens.llm.tables import kept_while, settle, table
 from tradelens.llm.text_arrays import SLICE_BYTES, Texts, mix, slices, windows
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 50
 BANDS = 3
+OTHER_ORDER = 0x2E5B9A4C71D36F58
 _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1  # shingles in a paragraph
 
 
@@ -155,17 +157,20 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    entries = settle(texts.mapInArrow(_entries, "doc_id long, key long, band tinyint"))
-    order = F.when(F.col("band") == 0, F.col("doc_id")).otherwise(F.xxhash64("doc_id"))
-    shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(F.struct(order, "doc_id")).alias("head"))
-                    .where("low < high").select("key", F.col("head.doc_id").alias("head")))
-    pairs = settle(entries.join(shared, "key").where("doc_id <> head")
-                   .select(F.greatest("doc_id", "head").alias("doc_id"), F.least("doc_id", "head").alias("copy_of")).distinct())
+    with kept_while(texts.mapInArrow(_entries, "doc_id long, key long, band tinyint")) as entries:
+        # flipping bits gives another order of the doc_ids, from which they can be told again
+        turned = F.when(F.col("band") < 2, F.col("doc_id")).otherwise(F.col("doc_id").bitwiseXOR(F.lit(OTHER_ORDER)))
+        shared = entries.groupBy("key", "band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(turned).alias("head")).where("low < high")
+        head = F.when(F.col("band") < 2, F.col("head")).otherwise(F.col("head").bitwiseXOR(F.lit(OTHER_ORDER)))
+        shared = settle(shared.select("key", head.alias("head")))
+        pairs = settle(entries.join(shared, "key").where("doc_id <> head")
+                       .groupBy(F.greatest("doc_id", "head").alias("doc_id"), F.least("doc_id", "head").alias("copy_of"))
+                       .agg(F.count_distinct("key").alias("keys")).where("keys > 1").drop("keys"))
     wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("copy_of").alias("doc_id"))).distinct()
-    found = settle(texts.join(wanted, "doc_id", "left_semi"))
-    both = (pairs.join(found, "doc_id").join(found.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
-            .select("doc_id", "copy_of", "text", "other"))
-    spans = settle(both.mapInArrow(_compare(percent), "doc_id long, copy_of long, first_word long, end_word long").distinct())
+    with kept_while(texts.join(wanted, "doc_id", "left_semi")) as found:
+        both = (pairs.join(found, "doc_id").join(found.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
+                .select("doc_id", "copy_of", "text", "other"))
+        spans = settle(both.mapInArrow(_compare(percent), "doc_id long, copy_of long, first_word long, end_word long").distinct())
     groups = connected_components(spans.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")))
     return spans.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id")
 

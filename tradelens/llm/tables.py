@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.session import checkpoint_root
+from tradelens.session import checkpoint_root, scratch_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +22,20 @@ def settle(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def kept_while(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in the shared folder, for as long as the block runs.
+
+    Smaller than what ``settle`` keeps, and gone at once afterwards; what is made of it must be
+    settled inside the block.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "kept")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
