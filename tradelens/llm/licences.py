@@ -45,7 +45,6 @@ def stated_licences(files: DataFrame, templates: DataFrame, cosine: float = MIN_
     known = templates.select("licence", F.explode(_words(F.col("template"))).alias("word")).groupBy("licence", "word").agg(F.count("*").alias("times"))
     vocabulary = sorted(r[0] for r in known.select("word").distinct().collect())  # of the templates alone
     listed = F.array(*[F.lit(w) for w in vocabulary])
-    # a text without two words of a template can't be near one
     total = files.count()
     seen = files.select(F.explode(F.array_intersect(_words(F.col("text")), listed)).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     weights = settle(known.select("word").distinct().join(F.broadcast(seen), "word", "left").select("word", (F.log((F.lit(total) + 1) / (F.coalesce("texts", F.lit(0)) + 1)) + 1).alias("weight")))
@@ -53,11 +52,12 @@ def stated_licences(files: DataFrame, templates: DataFrame, cosine: float = MIN_
     known = known.join(F.broadcast(weights), "word").withColumn("value", F.col("times") * F.col("weight"))
     norms = known.groupBy("licence").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
     known = settle(known.join(norms, "licence").select("licence", "word", (F.col("value") / F.col("norm")).alias("part")))
+    needed = "(?i)(?<![\\p{L}\\p{N}])(" + "|".join(_needed_words(known, cosine)) + ")(?![\\p{L}\\p{N}])"
 
     lines = F.split("text", "\n")
     units = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.concat(lines, F.array("text"))).otherwise(lines)
-    parts = (files.select("doc_id", F.posexplode(units).alias("unit", "line")).select("doc_id", "unit", _words(F.col("line")).alias("words"))
-             .where(F.size(F.array_intersect("words", listed)) >= 2))
+    parts = (files.where(F.col("text").rlike(needed)).select("doc_id", F.posexplode(units).alias("unit", "line"))
+             .where(F.col("line").rlike(needed)).select("doc_id", "unit", _words(F.col("line")).alias("words")))
     words = (parts.select("doc_id", "unit", F.explode("words").alias("word")).groupBy("doc_id", "unit", "word").agg(F.count("*").alias("times"))
              .join(F.broadcast(weights), "word", "left").withColumn("value", F.col("times") * F.coalesce("weight", F.lit(rarest))))
     words = settle(words.select("doc_id", "unit", "word", "value"))
@@ -68,6 +68,26 @@ def stated_licences(files: DataFrame, templates: DataFrame, cosine: float = MIN_
     return near.groupBy("doc_id").agg(best).select("doc_id", "best.licence", "best.cosine")
 
 
+def _needed_words(known: DataFrame, cosine: float) -> list[str]:
+    """Words of which a text must have one to reach ``cosine`` with any template.
+
+    Without the heaviest words of a template, what is left of its unit vector has a length
+    below ``cosine``, and so has any product with it.
+    """
+    parts: dict[str, list[tuple[float, str]]] = {}
+    for row in known.collect():  # the templates' own words
+        parts.setdefault(row["licence"], []).append((row["part"], row["word"]))
+    needed = set()
+    for words in parts.values():
+        left = 1.0
+        for part, word in sorted(words, reverse=True):
+            if left < cosine**2:
+                break
+            needed.add(word)
+            left -= part**2
+    return sorted(needed)
+
+
 def file_licences(files: DataFrame, templates: DataFrame | None = None, cosine: float = MIN_COSINE) -> DataFrame:
     """The licence of each row of ``files`` (doc_id, path, text; other columns are ignored).
 
