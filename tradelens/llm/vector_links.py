@@ -31,6 +31,7 @@ TABLES = 16
 PROJECTIONS = 10
 WIDTH = 1.5
 BLOCK = 512
+CALL_ROWS = 2000
 MIN_COSINE = 0.98
 
 
@@ -74,25 +75,36 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 def _compare(cosine: float):
     def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        order = np.argsort(group.column("vec_id").to_numpy(), kind="stable")
-        group = group.take(pa.array(order))
-        ids, block = group.column("vec_id").to_numpy(), group.column("block").to_numpy()
-        n, turn = len(ids), group.column("table")[0].as_py()
-        first, second = group.column("one")[0].as_py(), group.column("two")[0].as_py()
-        unit = group.column("unit").combine_chunks().flatten().to_numpy().reshape(n, -1)
-        linked = unit @ unit.T >= cosine
-        np.fill_diagonal(linked, False)
-        labels = group.column("label").to_numpy(zero_copy_only=False)
-        linked &= labels[:, None] == labels[None, :]
-        if first != second:  # within a block, another task compares
-            linked &= block[:, None] != block[None, :]
-        if linked.any():
-            keys = group.column("keys").combine_chunks().flatten().to_numpy().reshape(n, -1)
-            for k in range(turn):
-                linked &= keys[:, None, k] != keys[None, :, k]
-        some = linked.any(axis=1)
-        return pa.table({"vec_id": ids[some], "links": linked.sum(axis=1)[some].astype(np.int64), "low": ids[_roots(linked)[some]]})
+        column = lambda name: group.column(name).to_numpy()
+        order = np.lexsort((column("vec_id"), column("two"), column("one"), column("key")))
+        ids, block, turn, key, one, two = (column(name)[order] for name in ("vec_id", "block", "table", "key", "one", "two"))
+        same = (key[1:] == key[:-1]) & (one[1:] == one[:-1]) & (two[1:] == two[:-1])
+        label = np.unique(column("label").astype(str), return_inverse=True)[1][order]
+        # vectors of different lengths never share a key, so they only need a place of their own
+        units = group.column("unit").combine_chunks()
+        start, values = units.offsets.to_numpy(), units.values.to_numpy()
+        keys = group.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+        edges = np.flatnonzero(np.concatenate(([True], ~same, [True])))
+        out_ids, out_links, out_low = [], [], []
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            if b - a < 2:
+                continue
+            unit = np.stack([values[start[i]:start[i + 1]] for i in order[a:b]])
+            linked = unit @ unit.T >= cosine
+            linked &= label[a:b, None] == label[None, a:b]
+            np.fill_diagonal(linked, False)
+            if one[a] != two[a]:  # within a block, another group compares
+                linked &= block[a:b, None] != block[None, a:b]
+            if not linked.any():
+                continue
+            for k in range(turn[a]):
+                linked &= keys[a:b, None, k] != keys[None, a:b, k]
+            some = linked.any(axis=1)
+            out_ids.append(ids[a:b][some])
+            out_links.append(linked.sum(axis=1)[some])
+            out_low.append(ids[a:b][_roots(linked)[some]])
+        joined = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int64)
+        return pa.table({"vec_id": joined(out_ids), "links": joined(out_links), "low": joined(out_low)})
     return compare
 
 
@@ -109,13 +121,16 @@ def linked_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null")
     hashed = settle(rows.mapInArrow(_hashed, "vec_id long, label string, unit array<double>, keys array<long>"))
     entries = hashed.select("vec_id", F.posexplode("keys").alias("table", "key"))
-    buckets = settle(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    placed = entries.join(buckets, "key").withColumn("block", F.pmod(F.xxhash64("vec_id", "table"), "blocks").cast("int"))
+    buckets = settle(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    placed = entries.join(buckets.drop("n"), "key").withColumn("block", F.pmod(F.xxhash64("vec_id", "table"), "blocks").cast("int"))
     # each block meets itself and every other one, each in a group of its own
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = placed.select("vec_id", "table", "key", "block", other.alias("other")).select(
         "vec_id", "table", "key", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    counted = settle(met.join(hashed, "vec_id").groupBy("key", "one", "two").applyInArrow(_compare(cosine), "vec_id long, links long, low long"))
+    # a call for every small bucket would cost more than its work, so about CALL_ROWS rows share one
+    rows_met = buckets.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    call = F.pmod(F.xxhash64("key", "one", "two"), F.lit(rows_met // CALL_ROWS + 1)).alias("call")
+    counted = settle(met.select("*", call).join(hashed, "vec_id").groupBy("call").applyInArrow(_compare(cosine), "vec_id long, links long, low long"))
     groups = connected_components(counted.select(F.col("vec_id").alias("a"), F.col("low").alias("b")))
     links = counted.groupBy("vec_id").agg(F.sum("links").alias("links"))
     return (rows.select("vec_id").join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
