@@ -29,7 +29,7 @@ def test_first_per_key_null_group(spark):
 
 def test_global_rank_matches_sort(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("v"), F.col("id"))
-    ranked = global_rank(df, [F.desc("v"), F.asc("id")], partitions=7).orderBy("rank").collect()
+    ranked = global_rank(df, [F.desc("v"), F.asc("id")]).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 501))
     assert [r["v"] for r in ranked] == sorted((r["v"] for r in ranked), reverse=True)
     top = top_k(df, [F.desc("v"), F.asc("id")], 3).collect()

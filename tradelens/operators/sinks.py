@@ -14,9 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-from tradelens.session import scratch_dir
+from tradelens.session import path_exists, scratch_dir, written
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -59,44 +58,39 @@ def replace_partitions_on_disk(fresh: DataFrame, path: str, partition_by: Sequen
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
-def split_by_day_ranges(df: DataFrame, date_col: str, split_days: Sequence[int], max_rows: int) -> DataFrame:
-    """Tag rows with a part number cut at ``split_days`` of the month; raise when a part exceeds ``max_rows``."""
-    cuts = sorted(set(split_days))
-    day = F.dayofmonth(date_col)
-    part = F.lit(len(cuts) + 1)
-    for i, d in reversed(list(enumerate(cuts, start=1))):
-        part = F.when(day <= d, F.lit(i)).otherwise(part)
-    tagged = df.withColumn("part", part)
-    too_big = tagged.groupBy("part").count().where(F.col("count") > max_rows).collect()
-    if too_big:
-        raise ValueError(f"parts over {max_rows} rows: {[r['part'] for r in too_big]}")
-    return tagged
+def publish_draft(draft: DataFrame, target: str, checks: Sequence[Callable[[DataFrame, DataFrame | None], str | None]],
+                  partition_by: Sequence[str] = ()) -> tuple[str, list[str]]:
+    """Publish ``draft`` at ``target`` if all ``checks`` (draft, production) -> problem or None pass.
 
-
-def publish_checked(df: DataFrame, target: str, checks: Sequence[Callable[[DataFrame, DataFrame | None], str | None]],
-                    partition_by: Sequence[str] = ()) -> list[str]:
-    """Write a draft, run ``checks`` (draft, production) -> problem or None, promote when all pass.
-
-    Returns the list of problems; when it is empty the draft has replaced production,
-    unless the draft holds exactly production's rows, in which case nothing is written.
+    Returns the outcome and the problems: 'refused' leaves production as it was, 'unchanged'
+    means that production holds exactly these rows already, and 'published' that the draft has
+    replaced it. The draft is written before it is checked, and production is copied to the
+    shared folder before it is replaced.
     """
-    spark = df.sparkSession
-    draft_path = scratch_dir(spark, "draft")
-    df.write.parquet(draft_path)
-    draft = spark.read.parquet(draft_path)
-    try:
-        production = spark.read.parquet(target)
-    except AnalysisException:
-        production = None
+    spark = draft.sparkSession
+    draft = written(draft, "draft")
+    production = spark.read.parquet(target) if path_exists(spark, target) else None
     problems = [p for p in (check(draft, production) for check in checks) if p]
     if problems:
-        return problems
-    if production is not None and draft.schema == production.schema:
-        same = draft.exceptAll(production).limit(1).count() == 0 and production.exceptAll(draft).limit(1).count() == 0
-        if same:
-            return []
+        return "refused", problems
+    if production is not None:
+        if draft.dtypes == production.dtypes and same_rows(draft, production):
+            return "unchanged", []
+        written(production, "replaced")
     write_table(draft, target, partition_by=partition_by)
-    return []
+    spark.catalog.refreshByPath(target)
+    return "published", []
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether both hold the same rows equally often, in any order."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def publish_checked(df: DataFrame, target: str, checks: Sequence[Callable[[DataFrame, DataFrame | None], str | None]],
+                    partition_by: Sequence[str] = ()) -> list[str]:
+    """``publish_draft``, returning the problems alone."""
+    return publish_draft(df, target, checks, partition_by)[1]
 
 
 def schema_check(allowed_new: Sequence[str] = ()) -> Callable[[DataFrame, DataFrame | None], str | None]:

@@ -12,6 +12,8 @@ primary table is one plan over the feeds rather than one job per month.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -730,3 +732,74 @@ def returns_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("quantity").alias("quantity"),
     )
     return agg.withColumn("return_rate", N.safe_ratio("qty_return", "qty_sales"))
+
+
+def accounting_all_years(frozen: DataFrame, deliveries: DataFrame, returns: DataFrame) -> DataFrame:
+    """Stored accounting sales of frozen years with all other years rebuilt from deliveries and returns.
+
+    ``frozen`` is as published: all text, dates as dd/MM/yyyy and numbers with decimals. Its
+    years are never recomputed.
+    """
+    rebuilt = accounting_net_sales_frame(deliveries, returns)
+
+    def typed(name: str, kind: str) -> Column:
+        if kind == "date":
+            return F.to_date(name, "dd/MM/yyyy")
+        return F.bround(F.col(name).cast("decimal(30,4)"), 0).cast(kind) if kind in ("int", "bigint") else F.col(name)
+
+    stored = written(frozen.select(*[typed(c, kind).alias(c) for c, kind in rebuilt.dtypes]), "frozen-years")
+    years = stored.select("year").distinct()
+    return rebuilt.join(F.broadcast(years), "year", "left_anti").select(rebuilt.columns).unionByName(stored)  # a row per year
+
+
+def refresh_primary_sales(spark: SparkSession, data_dir: str, published_dir: str, day: str = "2026-09-18") -> None:
+    """Rebuild the month of ``day`` and the one before in the published primary sales (partitioned by month).
+
+    Only these two are written, after both have been built; a month without rows any more
+    loses its old ones. Other months stay as they are.
+    """
+    last = datetime.date.fromisoformat(day).replace(day=1)
+    months = [(last - datetime.timedelta(days=1)).replace(day=1), last]
+    rows = typed_primary(sell_in_all_months(spark, data_dir, *[f"{m:%Y-%m}" for m in months])).select(*PRIMARY_COLUMNS)
+    fresh = written(rows, "primary-months")
+    marks = spark.createDataFrame([(m,) for m in months], "month date").join(fresh.select("month").distinct(), "month", "left_anti")
+    (fresh.withColumn("present", F.lit(True)).unionByName(marks.withColumn("present", F.lit(False)), allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(published_dir))
+
+
+def publish_primary_sales(rows: DataFrame, published_dir: str) -> None:
+    """Write the whole primary sales table, partitioned by month."""
+    rows.withColumn("present", F.lit(True)).write.mode("overwrite").partitionBy("month").parquet(published_dir)
+
+
+def read_primary_sales(spark: SparkSession, published_dir: str) -> DataFrame:
+    """The published primary sales."""
+    return spark.read.parquet(published_dir).where("present").select(*PRIMARY_COLUMNS)
+
+
+def year_report(sales: DataFrame) -> DataFrame:
+    """Monthly and year-to-date quantity per (channel_group, brand) against the year before.
+
+    ``sales`` has month, channel_group, brand and quantity. Every month from the first to the
+    last has a row for every pair; sums without rows are 0.
+    """
+    pair = ["channel_group", "brand"]
+    zero = F.lit(0).cast("long")
+    sums = written(sales.groupBy("month", *pair).agg(F.coalesce(F.sum("quantity"), zero).alias("quantity")), "monthly-sums")
+    span = sums.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a is not null")
+    months = span.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    full = sums.select(*pair).distinct().crossJoin(F.broadcast(months)).join(sums, ["month", *pair], "left").withColumn(
+        "quantity", F.coalesce("quantity", zero))
+    to_date = Window.partitionBy(*pair, F.year("month")).orderBy("month")
+    both = written(full.withColumn("ytd_quantity", F.sum("quantity").over(to_date)), "year-to-date")
+    before = both.select(F.add_months("month", 12).alias("month"), *pair, F.col("quantity").alias("prev_quantity"), F.col("ytd_quantity").alias("prev_ytd"))
+    out = both.join(before, ["month", *pair], "left").withColumns(
+        {c: F.coalesce(c, zero) for c in ("prev_quantity", "prev_ytd")})
+    change = lambda now, then: N.safe_ratio(F.col(now) - F.col(then), then)
+    return out.select("month", *pair, "quantity", "prev_quantity", change("quantity", "prev_quantity").alias("change"),
+                      "ytd_quantity", "prev_ytd", change("ytd_quantity", "prev_ytd").alias("ytd_change"))
+
+
+def sell_in_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly sell-in report over all primary sales."""
+    return year_report(primary_sales(spark, data_dir))

@@ -503,3 +503,26 @@ def sellin_vs_sellout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("_out"), F.lit(0.0)).alias("sell_out"),
     )
     return agg.withColumn("ratio", N.safe_ratio("sell_out", "sell_in"))
+
+
+def month_to_date(branch: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Each branch's month up to ``as_of`` against the previous month: its same days, and all of it.
+
+    ``branch`` is daily branch sell-out. By default ``as_of`` is the 18th of its latest month.
+    """
+    day = F.lit(as_of).cast("date") if as_of else F.date_add(F.trunc(F.max("date"), "month"), 17)
+    dated = branch.crossJoin(F.broadcast(branch.agg(day.alias("as_of"))))  # a single row
+    first = F.trunc("as_of", "month")
+    before = F.add_months(first, -1)
+    this, previous = F.col("date") >= first, F.col("date") < first
+    same_days = previous & (F.dayofmonth("date") <= F.dayofmonth("as_of"))
+    total = lambda rows, c: F.coalesce(F.sum(F.when(rows, F.col(c))), F.lit(0).cast("long"))
+    out = dated.where((F.col("date") >= before) & (F.col("date") <= F.col("as_of"))).groupBy("as_of", "chain", "kode_branch").agg(
+        total(this, "value").alias("mtd_value"), total(this, "qty").alias("mtd_qty"),
+        total(previous, "value").alias("prev_value"), total(previous, "qty").alias("prev_qty"), total(same_days, "value").alias("prev_to_date"))
+    return out.withColumn("change", N.safe_ratio(F.col("mtd_value") - F.col("prev_to_date"), "prev_to_date"))
+
+
+def branch_month_to_date(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How each chain branch does this month so far."""
+    return month_to_date(branch_sell_out(spark, data_dir), as_of)

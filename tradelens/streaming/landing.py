@@ -30,10 +30,3 @@ def newest_landing(batch: DataFrame) -> DataFrame:
     """The rows of each export file's newest landing in the batch."""
     newest = batch.groupBy("src_file").agg(F.max(LANDED).alias(LANDED))
     return batch.join(F.broadcast(newest), ["src_file", LANDED], "left_semi")  # a row per file of one batch
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written at ``path``, in whatever store it lies."""
-    jvm = spark._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

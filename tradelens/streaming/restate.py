@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tradelens.functions import dates as D
 from tradelens.functions import numbers as N
 from tradelens.plans.sellout import file_manifest, merged_window_rows
-from tradelens.session import written
-from tradelens.streaming.landing import LANDED, newest_landing, path_exists, run_landed
+from tradelens.session import path_exists, written
+from tradelens.streaming.landing import LANDED, newest_landing, run_landed
 
 TOTAL_KEYS = ["chain", "dc", "measure", "date", "kode_branch", "plu"]
 
