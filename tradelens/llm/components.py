@@ -28,8 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = (both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                   .unionByName(low.select("a", F.col("low").alias("b"))).distinct())
         # small-star: a node and its lower neighbours all go to its smallest one
-        larger = settle(larger)
-        least = settle(larger.groupBy("a").agg(F.min("b").alias("low")))
+        least = larger.groupBy("a").agg(F.min("b").alias("low"))
         links = settle(larger.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                        .unionByName(least.select("a", F.col("low").alias("b"))).distinct())
         now = _fingerprint(links)

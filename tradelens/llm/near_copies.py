@@ -109,8 +109,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
-    pairs = settle(pairs)
+    """The settled pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     sets = settle(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items array<long>"))
     sides = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("left_items")), "a")
@@ -156,11 +155,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = settle(entries.where("group <> head.group").groupBy(F.col("doc_id").alias("a")).agg(best).select("a", "best.b"))
         found = _linked(pairs, texts, percent)
         links, turn = links.unionByName(found), turn + 1
+        if found.count() <= FEW_LINKS * pairs.count():
+            break
         groups = connected_components(links)
         entries = (entries.drop("group", "head").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                    .select("key", "doc_id", "near", F.coalesce("component", "doc_id").alias("group")))
-        if found.count() <= FEW_LINKS * pairs.count():
-            break
 
     # what is left apart under a key and looks alike by the signature
     mixed = entries.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
@@ -177,7 +176,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                      & (F.array_min(F.array_intersect("one.keys", "two.keys")) == F.col("one.key"))  # once for all keys they share
                      & alike(FIRST_SLOTS) & alike(SLOTS))
             .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")))
-    links = links.unionByName(_linked(rest, texts, percent))
+    links = links.unionByName(_linked(settle(rest), texts, percent))
     groups = settle(connected_components(links))
     return (features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
