@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from tradelens.llm.text_arrays import mix
-
 NONE = np.int32(2**31 - 1)
 
 

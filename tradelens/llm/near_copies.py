@@ -90,14 +90,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, column = batch.column(0), batch.column(1)
         for rows, items, begin in shingle_sets(column):
             n = np.diff(begin)
-            bounds = np.concatenate((items, np.zeros(1, np.uint64)))
-            sums = [np.where(n > 0, np.add.reduceat(np.append(x, np.uint64(0)), begin[:-1]) if len(n) else n, 0).astype(np.uint64)
-                    for x in (bounds[:-1], mix(bounds[:-1] + np.uint64(1)))]
+            # two sums over the items tell different sets apart
+            sums = [np.where(n > 0, np.add.reduceat(np.append(x, np.uint64(0)), begin[:-1]), np.uint64(0)) for x in (items, mix(items + np.uint64(1)))]
             signature = signatures(items, begin)
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(rows.start, rows.stop - rows.start), pa.array(n), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                  _lists(_band_keys(signature).ravel(), np.arange(len(n) + 1) * BANDS),
-                 _lists((signature[:, :] & np.uint32(0xFF)).astype(np.uint8).view(np.int8).ravel(), np.arange(len(n) + 1) * SLOTS)],
+                 _lists((signature & np.uint32(0xFF)).astype(np.uint8).view(np.int8).ravel(), np.arange(len(n) + 1) * SLOTS)],
                 ["doc_id", "n_shingles", "set_low", "set_high", "keys", "sketch"])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradelens.llm.merge_rounds import PairRanks, gather, merge
+from tradelens.llm.merge_rounds import PairRanks, merge
 from tradelens.llm.tables import table
 from tradelens.llm.text_arrays import _BYTE_CODES, _GAP, WIDE_SLICE_BYTES, Texts, slices, span_hashes
 

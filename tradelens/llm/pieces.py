@@ -67,7 +67,7 @@ class Pieces:
             yield texts.rows, ids, at[first]
 
     def _merged(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        taken, begin = gather(data, np.append(start, 0), np.arange(0)) if not len(start) else _spans(data, start, end)
+        taken, begin = _spans(data, start, end)
         letters = np.frombuffer(taken.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         lead = np.concatenate(([0], np.cumsum(taken & 0xC0 != 0x80)))
         symbols, at = merge(self.of_character[letters], lead[begin], self.pairs)
