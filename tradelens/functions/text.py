@@ -34,19 +34,6 @@ def line_breaks_to_space(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), _LINE_BREAK, " ")
 
 
-def upper_trim(col: Column | str) -> Column:
-    return F.upper(F.trim(_c(col)))
-
-
-def blank_to_null(col: Column | str, extra: tuple[str, ...] = ()) -> Column:
-    """Null for null, empty or whitespace-only text, and for any listed sentinel."""
-    c = _c(col)
-    cond = c.isNull() | (F.trim(c) == "")
-    for token in extra:
-        cond = cond | (c == F.lit(token))
-    return F.when(cond, F.lit(None).cast("string")).otherwise(c)
-
-
 def delete_literals(col: Column | str, literals: list[str]) -> Column:
     """Delete each literal substring, in order (plain text, not patterns)."""
     c = _c(col)
