@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators.ordering import global_rank
-from tradelens.plans import distribution, sell_in, sellout, share
+from tradelens.plans import distribution, erp, sell_in, sellout, share
 from tradelens.session import scratch_dir
 
 
@@ -92,3 +92,13 @@ def test_closest_name_is_the_best_over_all_groups(spark, monkeypatch):
     items = spark.createDataFrame([("RED SOAP 10OML",), ("BLUE SHAMPO",), ("ZZZZ",)], "item_name string")
     got = {r["item_name"]: (r["suggestion"], r["method"]) for r in distribution.closest_names(items, names, 0.55).collect()}
     assert got == {"RED SOAP 10OML": ("RED SOAP 100ML", "closest"), "BLUE SHAMPO": ("BLUE SHAMPOO", "closest"), "ZZZZ": (None, "none")}
+
+
+def test_outline_sets_teams_side_by_side(spark):
+    levels = [c for c in erp.SUBTOTAL_LEVELS if c != "created_on"]
+    rows = [(date(2025, 1, 2), *(["X"] * len(levels)), 5.0, 3.0, 1.0, "a"), (date(2025, 1, 2), None, *(["Y"] * (len(levels) - 1)), 2.0, None, None, "b")]
+    lines = spark.createDataFrame(rows, ", ".join(["created_on date", *[f"{c} string" for c in levels], "qty_ordered double, qty_delivered double, qty_invoiced double, team string"]))
+    got = erp.team_outline(lines, F.col("team"), ["a", "b"]).collect()
+    assert len(got) == 2 + 2 * len(levels) and [r["title"] for r in got[:3]] == ["Total", "2025-01-02", "None"]
+    assert tuple(got[0])[-10:] == (5.0, 2.0, 3.0, 2.0, 1.0, 2.0, 2.0, 0.0, 0.0, 0.0)
+    assert tuple(got[2])[-10:] == (0.0, 0.0, 0.0, 0.0, 0.0, 2.0, 2.0, 0.0, 0.0, 0.0)

@@ -8,6 +8,8 @@ invoice dates, and produce the follow-up reports the sales and finance teams use
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +148,31 @@ def outline_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(depth.alias("depth"), *SUBTOTAL_LEVELS, "qty_ordered", "qty_delivered", "qty_invoiced")
 
 
+def team_outline(lines: DataFrame, team: Column, teams: Sequence[str]) -> DataFrame:
+    """The sales outline with five quantities side by side per team.
+
+    ``team`` tells the team of a line. One row per prefix of the sales hierarchy, its deepest
+    label as ``title``; a team without lines there has zeros. The rows come in outline order,
+    each below its parent.
+    """
+    keyed = lines.select(
+        *[F.coalesce(F.to_date("created_on").cast("string") if c == "created_on" else F.col(c), F.lit("None")).alias(c)
+          for c in SUBTOTAL_LEVELS],
+        "qty_ordered", "qty_delivered", "qty_invoiced", team.alias("_team"),
+    )
+    total = lambda name, c: F.coalesce(F.sum(F.when(F.col("_team") == name, F.col(c))), F.lit(0.0))
+    columns = []
+    for name in teams:
+        ordered, delivered, invoiced = (total(name, c) for c in ("qty_ordered", "qty_delivered", "qty_invoiced"))
+        columns += [ordered.alias(f"{name}_qty_ordered"), (ordered - delivered).alias(f"{name}_qty_to_deliver"), delivered.alias(f"{name}_qty_delivered"),
+                    (delivered - invoiced).alias(f"{name}_qty_to_invoice"), invoiced.alias(f"{name}_qty_invoiced")]
+    agg = keyed.rollup(*SUBTOTAL_LEVELS).agg(*columns, F.grouping_id().alias("_gid"))
+    depth = (F.lit(len(SUBTOTAL_LEVELS)) - F.bit_count("_gid")).cast("int")
+    title = F.coalesce(*[F.col(c) for c in reversed(SUBTOTAL_LEVELS)], F.lit("Total"))
+    out = agg.select(depth.alias("depth"), title.alias("title"), *SUBTOTAL_LEVELS, *[c for c in agg.columns if c not in SUBTOTAL_LEVELS and c != "_gid"])
+    return out.orderBy(*[F.asc_nulls_first(c) for c in SUBTOTAL_LEVELS])
+
+
 # --------------------------------------------------------------------------- invoices and orders
 
 
