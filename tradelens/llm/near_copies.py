@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.tables import settle, table
-from tradelens.llm.text_arrays import mix, slices, windows
+from tradelens.llm.tables import kept_while, settle, table
+from tradelens.llm.text_arrays import SLICE_BYTES, mix, row_ranges, slices, windows
 
 SHINGLE_WORDS = 5
 SLOTS = 512
@@ -36,9 +36,9 @@ FIRST_SLOTS = 64  # compared before the whole signature
 FEW_LINKS = 0.1  # share of checks that link, below which rounds of one check per document give way to all remaining pairs
 
 
-def shingle_sets(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """(rows, sorted distinct shingle hashes of these texts, where each text's begin)."""
-    for texts in slices(column):
+    for texts in slices(column, slice_bytes):
         hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
         kept, counts = [], np.zeros(len(texts) + 1, np.int64)
         for i in range(len(texts)):
@@ -100,22 +100,32 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_low", "set_high", "keys", "sketch"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, items, begin in shingle_sets(batch.column(1)):
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(rows.start, rows.stop - rows.start), _lists(items.view(np.int64), begin)],
-                                             ["doc_id", "items"])
+def _confirm(percent: int):
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs of (a, b, text, other) whose full sets are similar enough."""
+        for batch in batches:
+            for rows in row_ranges([batch.column(2), batch.column(3)]):
+                n = rows.stop - rows.start
+                (_, left, at), (_, right, to) = (next(shingle_sets(batch.column(k).slice(rows.start, n), 1 << 62)) for k in (2, 3))
+                linked = []
+                for i in range(n):
+                    one, two = left[at[i]:at[i + 1]], right[to[i]:to[i + 1]]
+                    both = len(np.intersect1d(one, two, assume_unique=True))
+                    linked.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
+                yield batch.slice(rows.start, n).select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    return confirm
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The settled pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
+    """The settled pairs (a, b) whose full sets have 100 * intersection >= percent * union.
+
+    Texts travel to the pairs, as they compress to less than their sets.
+    """
     wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = settle(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, items array<long>"))
-    sides = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("left_items")), "a")
-             .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("right_items")), "b"))
-    shared = F.size(F.array_intersect("left_items", "right_items"))
-    union = F.size("left_items") + F.size("right_items") - shared
-    return settle(sides.where(100 * shared.cast("long") >= percent * union.cast("long")).select("a", "b"))
+    with kept_while(texts.join(wanted, "doc_id", "left_semi")) as found:
+        sides = (pairs.join(found.select(F.col("doc_id").alias("a"), "text"), "a")
+                 .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b").select("a", "b", "text", "other"))
+        return settle(sides.mapInArrow(_confirm(percent), "a long, b long"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:

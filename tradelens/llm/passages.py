@@ -21,13 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.tables import kept_while, settle, table
-from tradelens.llm.text_arrays import SLICE_BYTES, Texts, mix, slices, windows
+from tradelens.llm.text_arrays import Texts, mix, row_ranges, slices, windows
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 50
@@ -117,16 +116,6 @@ def _covered(full: np.ndarray) -> list[tuple[int, int]]:
     return merged
 
 
-def _row_ranges(columns: list[pa.Array]) -> Iterator[slice]:
-    """Ranges of rows whose texts in all columns hold about SLICE_BYTES, one row at least."""
-    size = np.cumsum(sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
-    at = 0
-    while at < len(size):
-        to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        yield slice(at, to)
-        at = to
-
-
 def _whole(column: pa.Array, rows: slice) -> Texts:
     return next(slices(column.slice(rows.start, rows.stop - rows.start), 1 << 62))
 
@@ -134,7 +123,7 @@ def _whole(column: pa.Array, rows: slice) -> Texts:
 def _compare(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _row_ranges([batch.column(2), batch.column(3)]):
+            for rows in row_ranges([batch.column(2), batch.column(3)]):
                 one, two = (_whole(batch.column(k), rows) for k in (2, 3))
                 (left, _, at), (right, _, to) = (windows(t.word_hashes(fold_case=True), t.first, SHINGLE_WORDS) for t in (one, two))
                 out = [(i, a, b + SHINGLE_WORDS) for i in range(len(one)) for a, b in _common(left[at[i]:at[i + 1]], right[to[i]:to[i + 1]], percent)]
