@@ -77,3 +77,13 @@ def test_passages_are_found_inside_other_text_and_cut(frame, prose):
     assert (inside["first_word"], inside["end_word"]) == (160, 220)
     cut = {r["doc_id"]: r["text"] for r in remove_repeated_passages(frame(rows)).collect()}
     assert cut == {1: rows[0][1], 2: f"{prose(3)}\n{prose(4)}  {prose(5)}", 3: rows[2][1], 5: None, 6: "", 7: rows[6][1], 8: prose(8, 20_000) + " "}
+
+
+def test_passages_with_a_changed_word_are_found(frame, prose):
+    rows = []
+    for i in range(100):
+        words = prose(300 + i, 50).split()
+        rows.append((i, f"{prose(500 + i)} {' '.join(words)} {prose(700 + i)}"))
+        words[i % 50] = "changed"
+        rows.append((1000 + i, f"{prose(900 + i)} {' '.join(words)} {prose(1100 + i)}"))
+    assert {(r["doc_id"], r["copy_of"]) for r in repeated_passages(frame(rows)).collect()} == {(1000 + i, i) for i in range(100)}

@@ -1,16 +1,13 @@
-"""Passages that repeat across documents, found by MinHash over paragraphs of 50 words.
+"""Passages that repeat across documents, wherever they begin: paragraphs of 50 words.
 
 Every 50 consecutive words are a paragraph, wherever a line or sentence ends, so a passage
-is found inside any other text. The MinHash of a paragraph is its smallest five-word
-shingle under one hash function per band. Bands have a single row, which favours recall: a
-paragraph that is copied as it is collides in all bands, one with a similarity of 0.8 in each
-with a probability of 0.8. Neighbouring paragraphs mostly share their smallest shingle, so about one word in
-23 gives a row per band.
-
-Under each shared shingle, all documents are paired with one of them: the smallest doc_id in
-the first two bands, the first in another order in the third, so that a document which has
-the shingle by chance seldom hides a passage. Pairs that collide once only have a phrase in
-common; the texts of the others are then compared: the passage must hold 50 words, and the exact Jaccard similarity of
+is found inside any other text. Two paragraphs as similar as asked have a run of words in
+common: at a similarity of 0.8 they differ in one place at most, which leaves 25 words in a row.
+The key of a run is its smallest phrase by hash, of two thirds of its length. So all such
+paragraphs share a key, and one shared key is enough for two documents to be compared.
+
+Under each shared key, all documents are paired with the one of the smallest doc_id. The texts
+are then compared: the passage must hold 50 words, and the exact Jaccard similarity of
 its shingles to the aligned part of the other text must reach the threshold. The copy in the
 document with the larger doc_id is the one to remove, so one copy of all content stays.
 """
@@ -26,12 +23,10 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.tables import kept_while, settle, table
-from tradelens.llm.text_arrays import Texts, mix, row_ranges, slices, windows
+from tradelens.llm.text_arrays import Texts, row_ranges, slices, windows
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 50
-BANDS = 3
-OTHER_ORDER = 0x2E5B9A4C71D36F58
 _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1  # shingles in a paragraph
 
 
@@ -44,28 +39,45 @@ def _extreme(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - size + width], values[size - width:]) if size > width else values
 
 
-def _chosen(hashed: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """Indexes of the shingles that are the smallest of a whole paragraph inside their text."""
+def _run(percent: int) -> int:
+    """Words in a row that two paragraphs of a similarity of ``percent`` / 100 have in common at least."""
+    shared = -(-2 * percent * _SPAN // (100 + percent))
+    places = (_SPAN - shared) // (SHINGLE_WORDS - 1)  # each difference inside takes so many shingles or more
+    return -(-shared // (places + 1)) + SHINGLE_WORDS - 1
+
+
+def _phrase(percent: int) -> int:
+    """Words of a key."""
+    return max(1, 2 * _run(percent) // 3)
+
+
+def _chosen(hashed: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
+    """Indexes of the phrases that are the smallest of ``size`` consecutive ones inside their text."""
     n = len(hashed)
-    if n < _SPAN:
+    if n < size:
         return np.zeros(0, np.int64)
-    low = _extreme(hashed, _SPAN, np.minimum)
+    low = _extreme(hashed, size, np.minimum)
     owner = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
-    low[owner[:n - _SPAN + 1] != owner[_SPAN - 1:]] = 0
-    edge = np.zeros(_SPAN - 1, np.uint64)
-    return np.flatnonzero(_extreme(np.concatenate((edge, low, edge)), _SPAN, np.maximum) == hashed)
+    low[owner[:n - size + 1] != owner[size - 1:]] = 0
+    edge = np.zeros(size - 1, np.uint64)
+    return np.flatnonzero(_extreme(np.concatenate((edge, low, edge)), size, np.maximum) == hashed)
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch.column(1)):
-            hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
-            owner = np.repeat(np.arange(len(texts)), np.diff(begin))
-            for band in range(BANDS):
-                own = mix(hashed + np.uint64(band)) | np.uint64(1)
-                at = _chosen(own, begin)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[at] + texts.rows.start)), pa.array(own[at].view(np.int64)), pa.array(np.full(len(at), band, np.int8))],
-                                                 ["doc_id", "key", "band"])
+def _entries(percent: int):
+    run, phrase = _run(percent), _phrase(percent)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(1)):
+                hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, phrase)
+                hashed |= np.uint64(1)
+                at = _chosen(hashed, begin, run - phrase + 1)
+                owner = np.searchsorted(begin, at, "right") - 1
+                long = np.diff(texts.first)[owner] >= PARAGRAPH_WORDS
+                at, owner = at[long], owner[long]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + texts.rows.start)), pa.array((at - begin[owner]).astype(np.int32)), pa.array(hashed[at].view(np.int64))],
+                                                 ["doc_id", "at", "key"])
+    return entries
 
 
 def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -135,6 +147,15 @@ def _compare(percent: int):
     return compare
 
 
+def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The passages of doc_id that copy_of has as well, for settled pairs of them."""
+    wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("copy_of").alias("doc_id"))).distinct()
+    with kept_while(texts.join(wanted, "doc_id", "left_semi")) as found:
+        both = (pairs.join(found, "doc_id").join(found.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
+                .select("doc_id", "copy_of", "text", "other"))
+        return settle(both.mapInArrow(_compare(percent), "doc_id long, copy_of long, first_word long, end_word long").distinct())
+
+
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Passages of ``docs`` (doc_id, text; other columns are ignored) that repeat another document's.
 
@@ -146,20 +167,10 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    with kept_while(texts.mapInArrow(_entries, "doc_id long, key long, band tinyint")) as entries:
-        # flipping bits gives another order of the doc_ids, from which they can be told again
-        turned = F.when(F.col("band") < 2, F.col("doc_id")).otherwise(F.col("doc_id").bitwiseXOR(F.lit(OTHER_ORDER)))
-        shared = entries.groupBy("key", "band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min(turned).alias("head")).where("low < high")
-        head = F.when(F.col("band") < 2, F.col("head")).otherwise(F.col("head").bitwiseXOR(F.lit(OTHER_ORDER)))
-        shared = settle(shared.select("key", head.alias("head")))
-        pairs = settle(entries.join(shared, "key").where("doc_id <> head")
-                       .groupBy(F.greatest("doc_id", "head").alias("doc_id"), F.least("doc_id", "head").alias("copy_of"))
-                       .agg(F.count_distinct("key").alias("keys")).where("keys > 1").drop("keys"))
-    wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("copy_of").alias("doc_id"))).distinct()
-    with kept_while(texts.join(wanted, "doc_id", "left_semi")) as found:
-        both = (pairs.join(found, "doc_id").join(found.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
-                .select("doc_id", "copy_of", "text", "other"))
-        spans = settle(both.mapInArrow(_compare(percent), "doc_id long, copy_of long, first_word long, end_word long").distinct())
+    with kept_while(texts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
+        shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("high")).where("head < high").drop("high"))
+        pairs = settle(entries.join(shared, "key").where("doc_id <> head").select("doc_id", F.col("head").alias("copy_of")).distinct())
+    spans = _compared(pairs, texts, percent)
     groups = connected_components(spans.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")))
     return spans.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id")
 
