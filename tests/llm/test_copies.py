@@ -87,3 +87,12 @@ def test_passages_with_a_changed_word_are_found(frame, prose):
         words[i % 50] = "changed"
         rows.append((1000 + i, f"{prose(900 + i)} {' '.join(words)} {prose(1100 + i)}"))
     assert {(r["doc_id"], r["copy_of"]) for r in repeated_passages(frame(rows)).collect()} == {(1000 + i, i) for i in range(100)}
+
+
+def test_passages_are_found_where_a_third_document_quotes_a_part(frame, prose):
+    rows = []
+    for i in range(0, 60, 3):
+        words = prose(300 + i, 50).split()
+        rows += [(i, f"{prose(500 + i)} {' '.join(words[5:45])} {prose(700 + i)}"), *((i + k, f"{prose(900 + i + k)} {' '.join(words)} {prose(1100 + i + k)}") for k in (1, 2))]
+    found = repeated_passages(frame(rows)).collect()
+    assert {(r["doc_id"], r["copy_of"], r["first_word"], r["end_word"]) for r in found} == {(i + 2, i + 1, 80, 130) for i in range(0, 60, 3)}

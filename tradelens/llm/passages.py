@@ -8,8 +8,11 @@ paragraphs share a key, and one shared key is enough for two documents to be com
 
 Under each shared key, all documents are paired with the one of the smallest doc_id. The texts
 are then compared: the passage must hold 50 words, and the exact Jaccard similarity of
-its shingles to the aligned part of the other text must reach the threshold. The copy in the
-document with the larger doc_id is the one to remove, so one copy of all content stays.
+its shingles to the aligned part of the other text must reach the threshold. That document may
+only quote a part of what others share. So all places under a key where it didn't have the
+passage are held against each other, by the shingles around them, and the texts of those that
+have enough in common are compared as well. The copy in the document with the larger doc_id
+is the one to remove, so one copy of all content stays.
 """
 
 from __future__ import annotations
@@ -80,6 +83,33 @@ def _entries(percent: int):
     return entries
 
 
+def _surroundings(percent: int):
+    reach = PARAGRAPH_WORDS - _phrase(percent)
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Short hashes of the distinct shingles in all paragraphs that hold a key, and how many a paragraph at the threshold shares."""
+        for batch in batches:
+            places = batch.column(2)
+            for texts in slices(batch.column(1)):
+                hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
+                short = (hashed >> np.uint64(48)).astype(np.uint16).view(np.int16)
+                ids, keys, near, need = [], [], [], []
+                for i in range(len(texts)):
+                    own = short[begin[i]:begin[i + 1]]
+                    for place in places[texts.rows.start + i].as_py():
+                        around = own[max(place["at"] - reach, 0):place["at"] + _SPAN]
+                        distinct = np.unique(around)
+                        ids.append(batch.column(0)[texts.rows.start + i].as_py())
+                        keys.append(place["key"])
+                        near.append(distinct)
+                        need.append(max(1, -(-2 * percent * _SPAN // (100 + percent)) - len(around) + len(distinct)))
+                ends = np.cumsum([0, *map(len, near)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([short[:0], *near]))), pa.array(need, pa.int32())],
+                    ["doc_id", "key", "near", "need"])
+    return surroundings
+
+
 def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Spans of shingles of ``one`` that repeat a passage of ``two``, as (first, last) indexes."""
     if len(one) < _SPAN or len(two) < _SPAN:
@@ -156,6 +186,21 @@ def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         return settle(both.mapInArrow(_compare(percent), "doc_id long, copy_of long, first_word long, end_word long").distinct())
 
 
+def _pairs_apart(under: DataFrame, spans: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents with enough in common around a key, at places (doc_id, at, key) of ``under`` that no passage in ``spans`` covers."""
+    covered = spans.select(F.col("doc_id").alias("_in"), "first_word", "end_word").distinct()
+    left = settle(under.select("doc_id", "at", "key").join(
+        covered, (F.col("doc_id") == F.col("_in")) & (F.col("at") >= F.col("first_word")) & (F.col("at") + _phrase(percent) <= F.col("end_word")), "left_anti"))
+    several = settle(left.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"))
+    places = left.join(several, "key").groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("places"))
+    around = settle(texts.join(places, "doc_id").select("doc_id", "text", "places")
+                    .mapInArrow(_surroundings(percent), "doc_id long, key long, near array<smallint>, need int").distinct())
+    one, two = around.alias("one"), around.alias("two")
+    alike = F.size(F.array_intersect("one.near", "two.near")) >= F.least("one.need", "two.need")
+    return (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.doc_id") > F.col("two.doc_id")) & alike)
+            .select(F.col("one.doc_id").alias("doc_id"), F.col("two.doc_id").alias("copy_of")).distinct())
+
+
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Passages of ``docs`` (doc_id, text; other columns are ignored) that repeat another document's.
 
@@ -169,8 +214,11 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     with kept_while(texts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
         shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("high")).where("head < high").drop("high"))
-        pairs = settle(entries.join(shared, "key").where("doc_id <> head").select("doc_id", F.col("head").alias("copy_of")).distinct())
+        under = settle(entries.join(shared, "key").where("doc_id <> head"))
+    pairs = settle(under.select("doc_id", F.col("head").alias("copy_of")).distinct())
     spans = _compared(pairs, texts, percent)
+    others = settle(_pairs_apart(under, spans, texts, percent).join(pairs, ["doc_id", "copy_of"], "left_anti"))
+    spans = spans.unionByName(_compared(others, texts, percent))
     groups = connected_components(spans.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")))
     return spans.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id")
 
