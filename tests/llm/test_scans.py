@@ -6,7 +6,7 @@ from collections import Counter
 
 from tradelens.llm.licences import file_licences
 from tradelens.llm.perplexity import keep_good_documents, quality_verdicts
-from tradelens.llm.secret_scan import find_secrets, mask_secrets
+from tradelens.llm.secret_scan import candidates, find_secrets, mask_secrets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,6 +56,16 @@ def test_secrets_are_found_and_masked(frame, prose):
     assert find_secrets(frame([])).count() == 0
 
 
+def test_assigned_values_of_any_form_are_found(frame, prose):
+    values = ["hunter2", "P@ssw0rd!2024", "qWertZuiOpAs", "x7/k"]  # made up for the test
+    rows = [(i, f"{prose(i, 9)} db_password_2={value}, {prose(i, 5)} 1234567890123{i}") for i, value in enumerate(values)]
+    found = candidates(frame(rows)).collect()
+    text = dict(rows)
+    assert {(r["doc_id"], r["value"]) for r in found} >= set(enumerate(values))
+    assert all(text[r["doc_id"]][r["start"]:].startswith(r["value"]) for r in found)
+    assert {r["value"] for r in find_secrets(frame(rows)).collect()} == set(values[:3])
+
+
 def test_licences_are_stated_or_inherited(spark, prose):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     rows = [(1, "a/LICENSE", mit), (2, "a/b/c/x.py", prose(1)), (3, "a/b/LICENSE.txt", gpl), (4, "a/y.py", prose(2)), (5, "a/b/z.py", f"{prose(3)}\nLicensed under CC BY-NC 4.0.\n{prose(4)}"),

@@ -2,8 +2,8 @@
 
 Everything runs as DataFrame expressions and Spark ML in the JVM. Candidates are runs of
 letters, digits and ``+/_-`` of 12 characters or more with a digit, or of 16 or more
-capitals. The forest sees their length, changes between kinds of characters, share of
-digits, different characters, how much of them dictionary words cover, the path, and the
+capitals, and whatever is assigned to a name like ``password``. The forest sees their
+length, changes between kinds of characters, share of digits, different characters, how much of them dictionary words cover, the path, and the
 words before and after. The dictionary is the corpus's own: all words with at least
 ``WORD_SHARE`` of all occurrences, so it can't hold more than 1 / WORD_SHARE words.
 
@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from tradelens.llm.tables import settle, table
 
 _ALPHABET = "A-Za-z0-9+/_\\-"
-CANDIDATE = f"(?<![{_ALPHABET}])(?:(?=[A-Za-z+/_\\-]{{0,200}}[0-9])[{_ALPHABET}]{{12,}}|[A-Z]{{16,}})(?![{_ALPHABET}])"
-NAMES = "(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_ -]?key|access[_ -]?key|auth|credential|private[_ -]?key)"
-NAMED_VALUE = NAMES + "\\w*[\"']?\\s*(=|:|=>)\\s*[\"']?$"
+NAMES = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|api[_ -]?key|access[_ -]?key|auth(?!or(?!i[sz]))|credential|private[_ -]?key)"
+ASSIGNED_NAME = NAMES + "\\w*[\"']?\\s*(?:=>|=|:)\\s*[\"']?"
+NAMED_VALUE = ASSIGNED_NAME + "$"
+_RUN = f"(?=[A-Za-z+/_\\-]{{0,200}}[0-9])(?=[{_ALPHABET}]{{12}})(?![{_ALPHABET}]{{0,100}}?{ASSIGNED_NAME}[^\\s\"'])[{_ALPHABET}]{{12,}}"
+# a value ends before a quote, a blank, or the punctuation of the sentence around it
+CANDIDATE = f"{ASSIGNED_NAME}[^\\s\"']*[^\\s\"',;.:)\\]}}]|(?<![{_ALPHABET}])(?:{_RUN}|[A-Z]{{16,}})(?![{_ALPHABET}])"
 KEY_FORMAT = "^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[baprs]-[A-Za-z0-9-]{10,}$|^AIza[A-Za-z0-9_-]{35}$"
 EXAMPLE_PATH = "(?i)(^|[/_.-])(tests?|examples?|samples?|mocks?|fixtures?|docs?)([/_.-]|$)"
 CONTEXT = 40  # characters looked at on either side
@@ -46,9 +49,10 @@ def candidates(docs: DataFrame) -> DataFrame:
     starts = F.aggregate(
         F.sequence(F.lit(0), F.size("values") - 1), F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
         lambda s, i: F.struct((s["at"] + F.get("gaps", i) + F.length(F.get("values", i))).alias("at"), F.concat(s["all"], F.array(s["at"] + F.get("gaps", i))).alias("all")))
-    each = parts.withColumn("starts", starts["all"]).select("doc_id", "path", "between", "starts", F.posexplode("values").alias("i", "value"))
-    return each.select("doc_id", "path", F.get("starts", F.col("i")).alias("start"), "value",
-                       F.get("between", F.col("i"))["tail"].alias("before"), F.get("between", F.col("i") + 1)["head"].alias("after"))
+    each = (parts.withColumn("starts", starts["all"]).select("doc_id", "path", "between", "starts", F.posexplode("values").alias("i", "match"))
+            .withColumn("name", F.regexp_extract("match", "^" + ASSIGNED_NAME, 0)))
+    return each.select("doc_id", "path", (F.get("starts", F.col("i")) + F.length("name")).alias("start"), F.expr("substring(match, length(name) + 1)").alias("value"),
+                       F.right(F.concat(F.get("between", F.col("i"))["tail"], "name"), F.lit(CONTEXT)).alias("before"), F.get("between", F.col("i") + 1)["head"].alias("after"))
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def with_features(found: DataFrame, words: DataFrame) -> DataFrame:
 def labelled_by_format(found: DataFrame) -> DataFrame:
     """``found`` with label 1.0 or 0.0 where the format tells a secret from a number or word; the rest is left out."""
     value = F.col("value")
-    secret = value.rlike(KEY_FORMAT) | (F.col("before").rlike(NAMED_VALUE) & value.rlike("[0-9]") & value.rlike("[A-Za-z]") & (F.col("different") >= 6))
+    secret = value.rlike(KEY_FORMAT) | (F.col("before").rlike(NAMED_VALUE) & value.rlike("[0-9]|[a-z][A-Z]") & value.rlike("[A-Za-z]") & (F.col("different") >= 6))
     plain = value.rlike("^[0-9+/_\\-]+$|^[A-Z]+$|^[A-Za-z]+[0-9]{1,4}$") | (F.col("covered") > 0.6) | (F.col("different") < 6)
     return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0)).where("label is not null")
 
