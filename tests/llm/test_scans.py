@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tradelens.llm.licences import file_licences
 from tradelens.llm.perplexity import keep_good_documents, quality_verdicts
 from tradelens.llm.secret_scan import candidates, find_secrets, mask_secrets
@@ -66,6 +68,24 @@ def test_assigned_values_of_any_form_are_found(frame, prose):
     assert {r["value"] for r in find_secrets(frame(rows)).collect()} == set(values[:3])
 
 
+def test_rare_secrets_are_found_among_many_copies(frame, prose, monkeypatch):
+    monkeypatch.setattr("tradelens.llm.secret_scan.TRAINING_ROWS", 20)
+    rows = [(i, f"{prose(1, 9)} 1234567890123456 {prose(1, 9)}") for i in range(300)]
+    rows += [(1000 + i, f"{prose(i, 9)} {10**15 + i * 7919} {prose(i, 9)}") for i in range(300)]
+    secrets = {2000 + i: f"{i}f3a9c01b77e{i}d2a5" for i in range(5)}  # made up for the test, and not named as secrets
+    docs = frame(rows + [(i, f"{prose(i, 9)} {value} {prose(i, 9)}") for i, value in secrets.items()])
+    reviewed = candidates(docs).withColumn("label", (F.col("doc_id") >= 2000).cast("double"))
+    assert {r["doc_id"]: r["value"] for r in find_secrets(docs, reviewed).collect()} == secrets
+
+
+def test_known_key_formats_stay_whatever_the_forest_says(frame, prose):
+    rows = [(i, f"{prose(i, 9)} AKIAQWERTZUIOPASDF{i:02d} {prose(i, 9)} 123456789012345{i} password={i}f3a9c01b77e{i}d2a5") for i in range(8)]  # made up for the test
+    docs = frame(rows)
+    reviewed = candidates(docs).withColumn("label", F.col("value").rlike("f3a9").cast("double"))
+    found = {r["value"] for r in find_secrets(docs, reviewed).collect()}
+    assert found >= {f"AKIAQWERTZUIOPASDF{i:02d}" for i in range(8)}
+
+
 def test_licences_are_stated_or_inherited(spark, prose):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
     rows = [(1, "a/LICENSE", mit), (2, "a/b/c/x.py", prose(1)), (3, "a/b/LICENSE.txt", gpl), (4, "a/y.py", prose(2)), (5, "a/b/z.py", f"{prose(3)}\nLicensed under CC BY-NC 4.0.\n{prose(4)}"),

@@ -33,7 +33,7 @@ KEY_FORMAT = "^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[baprs]-
 EXAMPLE_PATH = "(?i)(^|[/_.-])(tests?|examples?|samples?|mocks?|fixtures?|docs?)([/_.-]|$)"
 CONTEXT = 40  # characters looked at on either side
 WORD_SHARE = 2e-5
-TRAINING_ROWS = 20_000  # the forest is fitted on at most so many labelled findings, chosen by hash
+TRAINING_ROWS = 10_000  # the forest is fitted on at most so many different findings of each label, chosen by hash
 FEATURES = ["length", "changes", "digits", "different", "covered", "example_path", "named", "assigned", "quoted", "word_before", "word_after"]
 MASK = "[secret removed]"
 
@@ -97,19 +97,23 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold:
 
     ``findings`` are reviewed candidates, as ``candidates`` returns them, with a ``label`` of
     1.0 (secret) or 0.0; without them, labels come from the format. Returns doc_id, start,
-    value and probability for candidates of at least ``threshold``. Null texts have none; a
+    value and probability for candidates of at least ``threshold``; values of a known key format
+have a probability of 1. Null texts have none; a
     null source is a path without signs of an example. Where the labels are all alike, a
     forest can't be fitted: then exactly the findings that the format names are returned.
     """
     words = settle(dictionary(docs))
     found = settle(with_features(candidates(docs), words))
     labelled = labelled_by_format(found) if findings is None else with_features(findings.drop(*FEATURES), words)
-    sample = settle(labelled.select("label", *FEATURES, F.xxhash64("value", "before").alias("_order")).orderBy("_order").limit(TRAINING_ROWS).drop("_order"))
+    different = settle(labelled.select("label", *FEATURES, F.xxhash64("value", "before").alias("_order")).distinct())
+    secret, plain = (different.where(F.col("label") == label).orderBy("_order").limit(TRAINING_ROWS).drop("_order") for label in (1.0, 0.0))
+    sample = settle(secret.unionByName(plain))
     if sample.select("label").distinct().count() < 2:
         return labelled_by_format(found).where("label = 1.0").select("doc_id", "start", "value", F.lit(1.0).alias("probability"))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(rows.transform(sample))
-    scored = forest.transform(rows.transform(found)).withColumn("probability", vector_to_array("probability")[1])
+    scored = forest.transform(rows.transform(found)).withColumn(
+        "probability", F.when(F.col("value").rlike(KEY_FORMAT), 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.where(F.col("probability") >= threshold).select("doc_id", "start", "value", "probability")
 
 
