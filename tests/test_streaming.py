@@ -38,6 +38,8 @@ def test_restatement_with_repeats_and_newer_content(spark, folders):
         restate.restate_periods(spark, landing, SELLOUT, out, work)
         return published(spark, out)
 
+    land(extract(spark, late, []))  # a landing file without rows changes nothing
+    assert run() == {}
     land(extract(spark, late, [("05-Jan-25", "7")]))
     land(extract(spark, early, [("05-Jan-25", "1"), ("06-Jan-25", "2")]))
     land(extract(spark, early, [("05-Jan-25", "1"), ("06-Jan-25", "2")]))  # the same export twice in a batch

@@ -154,6 +154,11 @@ def previous_quarter(quarter: str) -> str:
     return f"{year - 1} Q4" if q == 1 else f"{year} Q{q - 1}"
 
 
+def next_quarter(quarter: str) -> str:
+    end = quarter_bounds(quarter)[1]
+    return f"{end[:4]} Q{(int(end[5:7]) - 1) // 3 + 1}"
+
+
 def month_bounds(month: str) -> tuple[str, str]:
     """('yyyy-MM-01', first day of the next month) of a 'yyyy-MM' label."""
     year, mon = int(month[:4]), int(month[5:7])

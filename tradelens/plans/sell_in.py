@@ -22,7 +22,7 @@ from tradelens.functions import dates as D
 from tradelens.functions import numbers as N
 from tradelens.functions import text as T
 from tradelens.operators.lookups import first_per_key, lookup, lookup_flag
-from tradelens.session import written
+from tradelens.session import scratch_dir, written
 from tradelens.sources import masters as M
 from tradelens.sources.tables import read_table
 
@@ -37,6 +37,8 @@ OWN_COMPANY = "PT OWN GROUP INDONESIA"
 SISTER_COMPANY = "LINGKAR OWN"
 EMPLOYEE_MARK = "EMPLOYE"
 ERP_SALES_START = "2025-01-01"
+# files that share a month of the stored order table, so that no task writes a whole month
+ORDER_FILES_PER_MONTH = 16
 PRIMARY_FIRST_MONTH = "2025-01"
 PRIMARY_LAST_MONTH = "2026-12"
 
@@ -251,58 +253,63 @@ def warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- online sell-in
 
 
+def sale_date() -> Column:
+    """The day a warehouse order counts as sold: when it was sent, else when it was made."""
+    return F.to_date(F.coalesce(F.col("sent_on"), F.col("created_on")))
+
+
+def store_order_table(orders: DataFrame, path: str) -> None:
+    """Write the warehouse orders in a folder per month of sale."""
+    by_month = orders.withColumn("sale_month", D.month_start(sale_date()))
+    by_month.repartition("sale_month", F.pmod(F.xxhash64("order_number"), F.lit(ORDER_FILES_PER_MONTH))).write.partitionBy("sale_month").parquet(path)
+
+
+def read_order_table(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+    """The stored warehouse orders; with ``month`` ('yyyy-MM') only that month's folder is read."""
+    orders = spark.read.parquet(path)
+    if month is not None:
+        orders = orders.where(F.col("sale_month") == F.lit(D.month_bounds(month)[0]).cast("date"))
+    return orders.drop("sale_month")
+
+
 def online_sell_in_frame(orders: DataFrame, cells: DataFrame, month: str | None = None,
                          keep_postcode: bool = False) -> DataFrame:
     """Online sell-in rows with geography, channel and product.
 
-    With ``month`` ('yyyy-MM') only that month's rows are kept; without it every row is
-    kept and tagged with its ``month`` (the month of coalesce(sent_on, created_on)).
+    With ``month`` ('yyyy-MM') only that month's rows are kept; without it every dated row is
+    kept and tagged with its ``month``. The first row of a postcode in the master gives its place;
+    channel and product rows with equal keys multiply the orders.
     """
-    sale_day = F.to_date(F.coalesce(F.col("sent_on"), F.col("created_on")))
-    rows = orders.where(F.trim("order_status").isin("DELIVERED", "DISPATCHED"))
+    rows = orders.where(F.trim("order_status").isin("DELIVERED", "DISPATCHED") & sale_date().isNotNull())
     if month is not None:
-        start, end = D.month_bounds(month)
-        rows = rows.where(D.in_half_open(sale_day, start, end))
-    else:
-        rows = rows.where(sale_day.isNotNull())
+        rows = rows.where(D.in_half_open(sale_date(), *D.month_bounds(month)))
     sales_type = F.replace(F.upper(T.after_first("marketplace", "_")), F.lit("NEXUS"), F.lit("ENDORSE"))
-    postcode = F.when(F.col("shipping_postcode").isNull() | (F.trim("shipping_postcode") == ""), F.lit("-")).otherwise(
-        F.col("shipping_postcode")
-    )
+    no_code = F.col("shipping_postcode").isNull() | (F.trim("shipping_postcode") == "")
     base = rows.select(
-        D.month_start(sale_day).alias("month"),
-        F.to_date("created_on").alias("created_on"),
-        F.coalesce(F.to_date("dispatch_date"), F.to_date("created_on")).alias("sent_on"),
-        sales_type.alias("sales_type"),
-        F.col("order_number").alias("no_pesanan"),
-        F.col("item_name"),
-        F.col("ordered_quantity").alias("quantity"),
-        F.col("unit_price"),
-        postcode.alias("postcode"),
-    ).withColumn("customer_name", F.col("sales_type"))
-    postcodes = M.postcode_rows(cells).select(F.col("postcode").alias("code"), "province", "city")
-    geo = lookup(base, postcodes, [("postcode", "code")], ["province", "city"], null_safe=False)
-    geo = geo.withColumn("province", F.coalesce("province", F.lit("-"))).withColumn(
-        "city", F.coalesce("city", F.lit("-"))
-    )
-    channels = M.channel_rows(cells).select(F.col("sales_type").alias("st"), "channel_group", "channel", "sub_channel")
-    ch = lookup(geo, channels, [("sales_type", "st")], ["channel_group", "channel", "sub_channel"], null_safe=False)
-    products = M.product_rows(cells).select(F.upper("item_name").alias("key"), *PRODUCT_COLUMNS)
-    pr = lookup(ch.withColumn("_key", F.upper("item_name")), products, [("_key", "key")], PRODUCT_COLUMNS,
-                null_safe=False).drop("_key")
-    pr = pr.where(F.col("type_of_item").isNull() | F.col("type_of_item").isin("ACTIVITY", "REGULER"))
-    cols = [
-        "created_on", "sent_on", "sales_type", "customer_name", "no_pesanan", "item_name", "quantity", "unit_price",
-        "province", "city", "channel_group", "channel", "sub_channel", *PRODUCT_COLUMNS,
-    ]
-    if keep_postcode:
-        cols.append("postcode")
-    return pr.select(*cols) if month is not None else pr.select("month", *cols)
-
-
-def online_sell_in(spark: SparkSession, data_dir: str, month: str = "2026-01") -> DataFrame:
-    """One month of online sell-in from the warehouse order table."""
-    return online_sell_in_frame(warehouse_orders(spark, data_dir), M.master_cells(spark, data_dir), month)
+        D.month_start(sale_date()).alias("month"), F.to_date("created_on").alias("created_on"), sale_date().alias("sent_on"),
+        sales_type.alias("sales_type"), sales_type.alias("customer_name"), F.col("order_number").alias("no_pesanan"), "item_name",
+        F.col("ordered_quantity").alias("quantity"), "unit_price", "shipping_postcode",
+        F.when(no_code, F.lit("-")).otherwise(F.col("shipping_postcode")).alias("postcode"),
+    )
+    places = first_per_key(M.postcode_rows(cells).select(F.trim("postcode").alias("code"), "row_no", "province", "city"), ["code"], ["row_no"])
+    out = lookup(base, places, [("shipping_postcode", "code")], ["province", "city"], null_safe=False)
+    out = out.withColumns({c: F.coalesce(F.col(c), F.lit("-")) for c in ("province", "city")})
+    channels = M.channel_rows(cells).withColumn("key", F.trim("sales_type"))
+    out = lookup(out, channels, [("sales_type", "key")], ["channel_group", "channel", "sub_channel"], null_safe=False)
+    products = M.product_rows(cells).withColumn("key", F.upper("item_name"))
+    out = lookup(out, products, [("item_name", "key")], PRODUCT_COLUMNS, null_safe=False)
+    out = out.where(F.col("type_of_item").isNull() | F.col("type_of_item").isin("ACTIVITY", "REGULER"))
+    columns = ["created_on", "sent_on", "sales_type", "customer_name", "no_pesanan", "item_name", "quantity", "unit_price",
+               "province", "city", "channel_group", "channel", "sub_channel", *PRODUCT_COLUMNS]
+    return out.select(*([] if month else ["month"]), *columns, *(["postcode"] if keep_postcode else []))
+
+
+def online_sell_in(spark: SparkSession, data_dir: str, month: str = "2026-01", order_table: str | None = None) -> DataFrame:
+    """One month of online sell-in, from the order table stored at ``order_table`` or, without one, stored anew."""
+    if order_table is None:
+        order_table = scratch_dir(spark, "order-table")
+        store_order_table(warehouse_orders(spark, data_dir), order_table)
+    return online_sell_in_frame(read_order_table(spark, order_table, month), M.master_cells(spark, data_dir), month)
 
 
 # --------------------------------------------------------------------------- offline feeds
@@ -409,7 +416,8 @@ def offline_with_masters(feeds: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _online_as_sell_in(online: DataFrame) -> DataFrame:
-    return online.select(
+    """Online rows in the sell-in layout; those that the channel master counts to another group are left out."""
+    return online.where("channel_group = 'ONLINE'").select(
         "month",
         F.lit("online").alias("part"),
         F.lit("ONLINE").alias("report_source"),
@@ -424,11 +432,12 @@ def _online_as_sell_in(online: DataFrame) -> DataFrame:
 
 
 def sell_in_all_months(spark: SparkSession, data_dir: str, first_month: str | None = None,
-                       last_month: str | None = None) -> DataFrame:
+                       last_month: str | None = None, orders: DataFrame | None = None) -> DataFrame:
     """Offline and online sell-in of every month, tagged with ``month`` and ``part``.
 
     A row belongs to the month of its sent_on (offline) or of its sale date (online).
-    ``first_month``/``last_month`` ('yyyy-MM') bound the months kept.
+    ``first_month``/``last_month`` ('yyyy-MM') bound the months kept. ``orders`` are the
+    warehouse orders where they are stored already.
     """
     cells = M.master_cells(spark, data_dir)
     base = offline_with_masters(offline_feeds(spark, data_dir, first_month, last_month), cells)
@@ -438,7 +447,7 @@ def sell_in_all_months(spark: SparkSession, data_dir: str, first_month: str | No
         F.when(online_group, F.lit("online")).otherwise(F.lit("offline")).alias("part"),
         *[c for c in SELL_IN_COLUMNS if c != "part"],
     ).where(F.col("month").isNotNull())
-    online = _online_as_sell_in(online_sell_in_frame(warehouse_orders(spark, data_dir), cells))
+    online = _online_as_sell_in(online_sell_in_frame(warehouse_orders(spark, data_dir) if orders is None else orders, cells))
     rows = offline.unionByName(online)
     if first_month is not None:
         rows = rows.where(F.col("month") >= F.lit(D.month_bounds(first_month)[0]).cast("date"))
@@ -447,9 +456,13 @@ def sell_in_all_months(spark: SparkSession, data_dir: str, first_month: str | No
     return rows
 
 
-def sell_in_monthly(spark: SparkSession, data_dir: str, month: str = "2026-01") -> DataFrame:
-    """One month of sell-in: the offline part and the online part, ``part`` telling which."""
-    return sell_in_all_months(spark, data_dir, month, month).select(*SELL_IN_COLUMNS)
+def sell_in_monthly(spark: SparkSession, data_dir: str, month: str = "2026-01", order_table: str | None = None) -> DataFrame:
+    """One month of sell-in: the offline part and the online part, ``part`` telling which.
+
+    With ``order_table``, where ``store_order_table`` keeps the warehouse orders, only the month's folder is read.
+    """
+    orders = read_order_table(spark, order_table, month) if order_table else None
+    return sell_in_all_months(spark, data_dir, month, month, orders).select(*SELL_IN_COLUMNS)
 
 
 # --------------------------------------------------------------------------- primary sales

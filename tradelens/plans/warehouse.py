@@ -68,6 +68,6 @@ def unmatched_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct shipping postcodes of online sell-in with no postcode master row."""
     cells = M.master_cells(spark, data_dir)
     online = S.online_sell_in_frame(S.warehouse_orders(spark, data_dir), cells, keep_postcode=True)
-    codes = M.postcode_rows(cells).select("postcode").distinct()
+    codes = M.postcode_rows(cells).select(F.trim("postcode").alias("postcode")).distinct()
     missing = online.select("postcode").join(codes, "postcode", "left_anti")
     return missing.groupBy("postcode").agg(F.count(F.lit(1)).alias("rows")).orderBy("postcode")

@@ -7,6 +7,7 @@ daily totals of every extract file, and every micro-batch
 1. replaces the totals of the files that landed (the newest landing of each), and
 2. rebuilds the months that these files have or had dates in, from the totals of all files.
 
+The totals lie in a folder per month and file, so only those of the months at hand are read.
 Both steps give the same result when a batch is replayed. No watermark is used, since a
 watermark would drop exactly the late corrections this job exists for. Files and months that
 are left without rows get one row marked as absent, which replaces the earlier ones.
@@ -35,32 +36,45 @@ def _daily_totals(rows: DataFrame, *more: str) -> DataFrame:
     ).withColumn("month", D.month_start("date"))
 
 
-def _replace(rows: DataFrame, keys: DataFrame, key: str, path: str) -> None:
-    """Overwrite the partitions of ``keys``; those without rows keep a mark only."""
-    empty = keys.join(rows.select(key).distinct(), key, "left_anti").withColumn("present", F.lit(False))
-    (rows.withColumn("present", F.lit(True)).unionByName(empty, allowMissingColumns=True).repartition(key)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
+TOTALS = ("chain string, dc string, measure string, date date, kode_branch string, plu string, total long, rows long, "
+          "end date, present boolean, month date, src_file string")
+PUBLISHED = "chain string, dc string, measure string, date date, kode_branch string, plu string, total long, rows long, present boolean, month date"
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows at ``path``; none before anything was written."""
+    stored = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return stored.where("present")
+
+
+def _replace(rows: DataFrame, keys: DataFrame, path: str) -> None:
+    """Overwrite the partitions that ``keys`` names by its columns; those without rows keep a mark only."""
+    names = keys.columns
+    empty = keys.join(rows.select(*names).distinct(), names, "left_anti").withColumn("present", F.lit(False))
+    (rows.withColumn("present", F.lit(True)).unionByName(empty, allowMissingColumns=True).repartition(*names)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path))
 
 
 def _process(spark: SparkSession, published_dir: str, totals_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
+        files = [r[0] for r in batch.select("src_file").distinct().collect()]  # a name per file of one batch
+        if not files:
+            return
         rows = newest_landing(batch).drop(LANDED)
         manifest = file_manifest(rows).select("src_file", "chain", "dc", F.col("measure").alias("kind"), "start", "end")
         dated = rows.join(F.broadcast(manifest), "src_file").withColumn("date", D.parse_indonesian_short("tgl")).where("date between start and end")
-        files = written(batch.select("src_file").distinct(), "landed-files")
         fresh = written(_daily_totals(dated, "src_file", "end"), "file-totals")
-        months = fresh.select("month")
-        if path_exists(spark, totals_dir):
-            before = spark.read.parquet(totals_dir).where("present").withColumn("src_file", F.col("src_file").cast("string"))
-            months = months.unionByName(before.join(files, "src_file", "left_semi").select("month"))
-        months = written(months.distinct(), "changed-months")
-        _replace(fresh, files, "src_file", totals_dir)
-
-        totals = spark.read.parquet(totals_dir).where("present").withColumn("src_file", F.col("src_file").cast("string")).join(months, "month", "left_semi")
+        before = _table(spark, totals_dir, TOTALS).where(F.col("src_file").isin(files))
+        touched = written(before.select("month", "src_file").union(fresh.select("month", "src_file")).distinct(), "touched-months")
+        _replace(fresh, touched, totals_dir)
+
+        months = touched.select("month").distinct()
+        listed = [r[0] for r in months.collect()]
+        totals = _table(spark, totals_dir, TOTALS).where(F.col("month").isin(listed))
         series = ["chain", "dc", "measure", "date"]
         winner = totals.groupBy(*series).agg(F.max(F.struct("end", "src_file")).alias("win")).select(*series, F.col("win.src_file").alias("src_file"))
         rebuilt = totals.join(winner, [*series, "src_file"], "left_semi").select(*TOTAL_KEYS, "total", "rows", "month")
-        _replace(rebuilt, months, "month", published_dir)
+        _replace(rebuilt, months, published_dir)
 
     return run
 
@@ -76,7 +90,7 @@ def restate_periods(spark: SparkSession, landing_dir: str, schema, published_dir
 
 
 def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
-    return spark.read.parquet(published_dir).where("present").select(*TOTAL_KEYS, "total", "rows")
+    return _table(spark, published_dir, PUBLISHED).select(*TOTAL_KEYS, "total", "rows")
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
