@@ -39,9 +39,13 @@ def write_table(df: DataFrame, path: str, schema: StructType | None = None, part
 
 
 def export_by_period(df: DataFrame, path: str, period: str, sort_by: Sequence[str], fmt: str = "csv") -> None:
-    """One sorted extract per period: rows of a period go to one task, sorted inside it."""
-    order = [F.col(c).asc_nulls_last() for c in sort_by]
-    (df.repartition(period).sortWithinPartitions(period, *order).write.mode("overwrite").partitionBy(period)
+    """One extract per period, a folder of files in the order of ``sort_by``, nulls last.
+
+    Rows are dealt out by that order, so a large period is written by several tasks; its files
+    follow each other by name.
+    """
+    order = [F.col(period), *[F.col(c).asc_nulls_last() for c in sort_by]]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy(period)
      .option("header", "true").format(fmt).save(path))
 
 

@@ -371,3 +371,42 @@ def erp_sales_by_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("order_reference").alias("orders"),
         F.count_distinct("customer_name").alias("customers"),
     )
+
+
+# --------------------------------------------------------------------------- order records as sent
+
+STATUS_LABELS = {"sale": "Sales Order", "done": "Sales Done"}
+INVOICE_LABELS = {"no": "Nothing to Invoice", "to invoice": "To Invoice", "invoiced": "Fully Invoiced"}
+UNPLACED_STATUSES = ["draft", "sent", "cancel"]
+ORDER_RECORD_COLUMNS = ["quarter", "order_reference", "creation_date", "customer", "delivery_address", "total", "invoice_status", "effective_date",
+                        "payment_terms", "salesperson", "status"]
+
+
+def flat_orders(records: DataFrame) -> DataFrame:
+    """Placed orders from the ERP's JSON records (``value``), one row each, with the quarter in Jakarta.
+
+    A field holds a value, a pair of id and label, which gives the label, or false, which is null.
+    """
+    fields = records.select(F.parse_json("value").alias("v"))
+
+    def given(name: str, path: str = "", kind: str = "string") -> Column:
+        filled = F.schema_of_variant(F.variant_get("v", f"$.{name}", "variant")) != "BOOLEAN"
+        return F.when(filled, F.try_variant_get("v", f"$.{name}{path}", kind))
+
+    def labelled(name: str, labels: dict[str, str]) -> Column:
+        code = given(name)
+        return F.coalesce(*[F.when(code == k, F.lit(v)) for k, v in labels.items()], code)
+
+    placed = fields.where(~F.coalesce(given("status").isin(UNPLACED_STATUSES), F.lit(False)))
+    rows = placed.select(
+        given("order_reference").alias("order_reference"), *[given(c).try_cast("timestamp").alias(c) for c in ("creation_date", "effective_date")],
+        *[given(c, "[1]").alias(c) for c in ("customer", "delivery_address", "payment_terms", "salesperson")], given("total", kind="double").alias("total"),
+        labelled("status", STATUS_LABELS).alias("status"), labelled("invoice_status", INVOICE_LABELS).alias("invoice_status"))
+    return rows.withColumn("quarter", D.quarter_label(F.col("creation_date") + F.expr("interval 7 hours"))).select(*ORDER_RECORD_COLUMNS)
+
+
+def export_orders(records: DataFrame, path: str) -> DataFrame:
+    """Write the placed orders in a table per quarter, and read them back."""
+    rows = flat_orders(records)
+    rows.write.partitionBy("quarter").parquet(path)
+    return records.sparkSession.read.schema(rows.schema).parquet(path).select(*ORDER_RECORD_COLUMNS)

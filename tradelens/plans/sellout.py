@@ -9,6 +9,8 @@ semi-join on the file name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,7 +19,8 @@ from tradelens.functions import dates as D
 from tradelens.functions import numbers as N
 from tradelens.functions import text as T
 from tradelens.operators.lookups import first_per_key, lookup
-from tradelens.session import written
+from tradelens.operators.sinks import export_by_period
+from tradelens.session import scratch_dir, written
 from tradelens.sources import masters as M
 from tradelens.sources.grids import file_name
 from tradelens.sources.tables import read_table
@@ -171,23 +174,26 @@ def store_and_stock_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_stock_feeds_frame(rows, manifest_table(rows))
 
 
-def branch_sell_out_frame(rows: DataFrame, files: DataFrame) -> DataFrame:
+def branch_sell_out_frame(rows: DataFrame, files: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Daily value and quantity per branch and product from the given (chosen) files.
 
+    Files that differ in the columns ``by`` are added up apart.
+
     One aggregation computes both measures: a key missing from one measure, or whose
     values are all null, gets 0 for it, which is what a full outer join of two separate
     sums with zero fill gives, without a second shuffle.
     """
-    kinds = files.select("src_file", "chain", F.col("measure").alias("kind"))
+    keys = [*by, *BRANCH_KEYS]
+    kinds = files.select("src_file", *by, "chain", F.col("measure").alias("kind"))
     tagged = rows.join(kinds, "src_file").where(~F.col("descp").contains(BUNDLE_MARK)).select(
-        "chain",
+        *by, "chain",
         D.parse_indonesian_short("tgl").alias("date"),
         "kode_branch", "branch_name", "plu", "descp", "kind",
         N.whole_number("measure").alias("amount"),
     )
     keyed = tagged.where(F.greatest(*[F.col(k).isNull() for k in BRANCH_KEYS]) == F.lit(False))
     zero = F.lit(0).cast("long")
-    sums = keyed.groupBy(*BRANCH_KEYS).agg(
+    sums = keyed.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "Value", F.col("amount"))), zero).alias("value"),
         F.coalesce(F.sum(F.when(F.col("kind") == "Qty", F.col("amount"))), zero).alias("qty"),
         F.count_if(F.col("kind").isin("Value", "Qty")).alias("_n"),
@@ -281,13 +287,13 @@ def branch_sellout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("chain", "kode_branch", "month", "value", "qty", "prev_value", change.alias("change"))
 
 
-def monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Branch sell-out tagged with its month, as the per-month extracts hold it."""
-    branch = branch_sell_out(spark, data_dir)
-    return branch.select(
-        D.month_start("date").alias("month"), "chain", "date", "kode_branch", "branch_name", "plu", "descp",
-        "value", "qty",
-    )
+def monthly_extracts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write branch sell-out as one sorted extract per month (to a new folder without ``path``), and read it back."""
+    path = path or scratch_dir(spark, "extracts")
+    rows = branch_sell_out(spark, data_dir).withColumn("month", D.month_start("date"))
+    export_by_period(rows, path, "month", ["date", "kode_branch", "plu"], "parquet")
+    return spark.read.schema(rows.schema).parquet(path).select(
+        "month", "chain", "date", "kode_branch", "branch_name", "plu", "descp", "value", "qty")
 
 
 def recent_dekads(as_of: str, n: int = 3) -> list[tuple[str, str]]:
