@@ -96,3 +96,39 @@ def test_passages_are_found_where_a_third_document_quotes_a_part(frame, prose):
         rows += [(i, f"{prose(500 + i)} {' '.join(words[5:45])} {prose(700 + i)}"), *((i + k, f"{prose(900 + i + k)} {' '.join(words)} {prose(1100 + i + k)}") for k in (1, 2))]
     found = repeated_passages(frame(rows)).collect()
     assert {(r["doc_id"], r["copy_of"], r["first_word"], r["end_word"]) for r in found} == {(i + 2, i + 1, 80, 130) for i in range(0, 60, 3)}
+
+
+def test_passages_are_found_that_the_first_document_has_in_part(frame, prose):
+    """The first of three documents has 40 or 50 words of what the second has; the third shares 50 with the second only."""
+    rows, want = [], set()
+    for i in range(0, 120, 3):
+        lacks = 15 if i % 2 else 5
+        words = prose(300 + i, 55).split()
+        rows += [(i, f"{prose(500 + i)} {' '.join(words[lacks:])} {prose(700 + i)}"), (i + 1, f"{prose(800 + i)} {' '.join(words)} {prose(900 + i)}"),
+                 (i + 2, f"{prose(1000 + i)} {' '.join(words[:50])} {prose(1200 + i)}")]
+        want |= {(i + 2, i + 1)} if i % 2 else {(i + 1, i), (i + 2, i)}
+    found = repeated_passages(frame(rows)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == want
+
+
+def test_passages_equal_brute_force(frame, prose):
+    """Texts put together from a few fragments: every two that share 50 words in a row must be in one component."""
+    draw = random.Random(11)
+    fragments = [prose(2000 + i, 30) for i in range(12)]
+    rows = [(i, " ".join(draw.choice(fragments) if draw.random() < 0.6 else prose(3000 + 10 * i + k, 30) for k in range(6))) for i in range(150)]
+    sets = {i: {tuple(w[k:k + 50]) for w in [t.split()] for k in range(len(w) - 49)} for i, t in rows}
+    low = {i: i for i, _ in rows}
+    for _ in range(len(rows)):
+        before = dict(low)
+        for a in sets:
+            for b in sets:
+                if sets[a] & sets[b]:
+                    low[a] = low[b] = min(low[a], low[b])
+        if low == before:
+            break
+    found = repeated_passages(frame(rows)).collect()
+    got = {i: i for i, _ in rows} | {r[c]: r["component_id"] for r in found for c in ("doc_id", "copy_of")}
+    together = [(a, b) for a in low for b in low if a < b and low[a] == low[b]]
+    assert together and sum(got[a] == got[b] for a, b in together) >= 0.99 * len(together)
+    texts = dict(rows)
+    assert all(any(f in texts[r["doc_id"]] and f in texts[r["copy_of"]] for f in fragments) for r in found)

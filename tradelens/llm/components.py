@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import settle
+from tradelens.llm.tables import gathered, settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _fingerprint(links)
     while True:
+        links = gathered(links, state[0])
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = settle(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         # large-star: neighbours above the node go to the smallest one seen from it
@@ -38,5 +39,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _fingerprint(links: DataFrame) -> tuple:
-    """Count and hash sum of the links between different nodes: equal when a round changed nothing."""
-    return tuple(links.where("a <> b").agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    """Count of the links, and hash sum of those between different nodes: equal when a round changed nothing."""
+    return tuple(links.agg(F.count("*"), F.sum(F.when(F.col("a") != F.col("b"), F.xxhash64("a", "b").cast("decimal(38,0)")))).first())

@@ -8,7 +8,7 @@ less than with independent hashes. Once all slots of a document are filled, late
 could only bring larger values, so its rounds end there; a document with more shingles than
 slots takes a few rounds.
 
-Documents with equal sets form a class, and only its smallest document is compared. Band
+Copies of a text are set aside first. Documents with equal sets form a class, and only its smallest document is compared. Band
 keys bring similar classes together. In each round, a class is checked against one other
 from a group that it isn't linked to yet; so a group of n copies costs about n checks, not
 n * n. When few checks still link, all pairs left apart under a key are compared by their
@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.tables import kept_while, settle, table
-from tradelens.llm.text_arrays import SLICE_BYTES, mix, row_ranges, slices, windows
+from tradelens.llm.tables import gathered, settle, table
+from tradelens.llm.text_arrays import SLICE_BYTES, Texts, mix, slices, windows
+from tradelens.llm.text_pairs import beside_heads, compare, first_of_each_text, pieces
 
 SHINGLE_WORDS = 5
 SLOTS = 512
@@ -101,31 +102,23 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs of (a, b, text, other) whose full sets are similar enough."""
-        for batch in batches:
-            for rows in row_ranges([batch.column(2), batch.column(3)]):
-                n = rows.stop - rows.start
-                (_, left, at), (_, right, to) = (next(shingle_sets(batch.column(k).slice(rows.start, n), 1 << 62)) for k in (2, 3))
-                linked = []
-                for i in range(n):
-                    one, two = left[at[i]:at[i + 1]], right[to[i]:to[i + 1]]
-                    both = len(np.intersect1d(one, two, assume_unique=True))
-                    linked.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
-                yield batch.slice(rows.start, n).select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-    return confirm
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
+    def read(texts: Texts) -> list[np.ndarray]:
+        hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
+        return [np.unique(own) for own in pieces(hashed, begin)]
 
-def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The settled pairs (a, b) whose full sets have 100 * intersection >= percent * union.
+    def found(pair: dict, one: np.ndarray, two: np.ndarray) -> list[tuple[int, int]]:
+        both = len(np.intersect1d(one, two, assume_unique=True))
+        return [(pair["doc_id"], pair["head"])] if both and 100 * both >= percent * (len(one) + len(two) - both) else []
 
-    Texts travel to the pairs, as they compress to less than their sets.
-    """
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    with kept_while(texts.join(wanted, "doc_id", "left_semi")) as found:
-        sides = (pairs.join(found.select(F.col("doc_id").alias("a"), "text"), "a")
-                 .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b").select("a", "b", "text", "other"))
-        return settle(sides.mapInArrow(_confirm(percent), "a long, b long"))
+    return lambda batches: compare(batches, read, found, schema)
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The settled pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
+    sides = beside_heads(pairs.select(F.col("a").alias("doc_id"), F.col("b").alias("head")), texts)
+    return settle(sides.mapInArrow(_confirm(percent), "a long, b long"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -139,6 +132,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    every, (texts, same_text) = texts, first_of_each_text(texts)
     features = settle(texts.mapInArrow(_features, "doc_id long, n_shingles long, set_low long, set_high long, keys array<long>, sketch array<tinyint>"))
     full = features.where("n_shingles > 0")
     same = ["set_low", "set_high", "n_shingles"]
@@ -153,6 +147,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     # the original of many copies shares keys with more of them than any copy does
     near = settle(entries.groupBy("doc_id").agg(F.sum("n").alias("near")))
     entries = entries.select("key", "doc_id").join(near, "doc_id").withColumn("group", F.col("doc_id"))
+    entries = gathered(entries, entries.count())
     links, turn = copies, 0
     while True:
         # under each key with documents of several groups, one document stands for the others to be checked against
@@ -187,9 +182,14 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")))
     links = links.unionByName(_linked(settle(rest), texts, percent))
     groups = settle(connected_components(links))
-    return (features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    found = (features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    found = settle(found)
+    # copies belong where their text does, but those without words link with nothing
+    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("of"))
+    copied = same_text.select(F.col("doc_id").alias("of"), F.col("lead").alias("doc_id")).join(found.distinct(), "doc_id").select(F.col("of").alias("doc_id"), "n_shingles", own.alias("component_id"))
+    blank = every.where("text is null").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    return found.unionByName(copied).unionByName(blank).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def _least_equal_slots(percent: int, slots: int) -> int:

@@ -1,18 +1,19 @@
 """Passages that repeat across documents, wherever they begin: paragraphs of 50 words.
 
-Every 50 consecutive words are a paragraph, wherever a line or sentence ends, so a passage
-is found inside any other text. Two paragraphs as similar as asked have a run of words in
-common: at a similarity of 0.8 they differ in one place at most, which leaves 25 words in a row.
-The key of a run is its smallest phrase by hash, of two thirds of its length. So all such
-paragraphs share a key, and one shared key is enough for two documents to be compared.
-
-Under each shared key, all documents are paired with the one of the smallest doc_id. The texts
-are then compared: the passage must hold 50 words, and the exact Jaccard similarity of
-its shingles to the aligned part of the other text must reach the threshold. That document may
-only quote a part of what others share. So all places under a key where it didn't have the
-passage are held against each other, by the shingles around them, and the texts of those that
-have enough in common are compared as well. The copy in the document with the larger doc_id
-is the one to remove, so one copy of all content stays.
+Every 50 consecutive words are a paragraph, wherever a line or sentence ends, so a passage is
+found inside any other text. A paragraph's MinHash signature is the smallest of its five-word
+shingles under each of a few hash functions. Every function is a band of one row: two paragraphs
+collide where one shingle is smallest in both, and the number of bands is chosen so that those at
+the threshold hardly ever miss each other.
+
+Copies of a whole text count once. Under a shared key, each document is compared with the one of
+the smallest doc_id, its head: the passage must hold 50 words, and the exact Jaccard similarity of
+its shingles to the aligned part of the other text must reach the threshold. Two documents may
+also share more with each other than with their head. Both then leave the words of the head at
+the same place with the same words, so that place and words make their key in the next round, in
+which they get a head of their own. That is only done where not all documents of a key have a
+passage in common with one earlier head, and rounds go on until no such key is left. Documents
+joined by passages form components; the copy in the document with the larger doc_id is the one to remove.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.tables import kept_while, settle, table
-from tradelens.llm.text_arrays import Texts, row_ranges, slices, windows
+from tradelens.llm.tables import kept_while, settle, small, table
+from tradelens.llm.text_arrays import Texts, mix, slices, windows
+from tradelens.llm.text_pairs import beside_heads, compare, first_of_each_text, pieces
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 50
+SHIFTS = 16  # distances between copied parts that are tried for a pair of texts
+RECALL = 0.995  # of pairs of paragraphs at the threshold that share a band
 _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1  # shingles in a paragraph
+_REACH = PARAGRAPH_WORDS - SHINGLE_WORDS  # words beside a shingle that its paragraphs reach
 
 
 def _extreme(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -42,74 +47,44 @@ def _extreme(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - size + width], values[size - width:]) if size > width else values
 
 
-def _run(percent: int) -> int:
-    """Words in a row that two paragraphs of a similarity of ``percent`` / 100 have in common at least."""
-    shared = -(-2 * percent * _SPAN // (100 + percent))
-    places = (_SPAN - shared) // (SHINGLE_WORDS - 1)  # each difference inside takes so many shingles or more
-    return -(-shared // (places + 1)) + SHINGLE_WORDS - 1
+def _bands(percent: int) -> int:
+    """Bands of one row that catch RECALL of the pairs at a similarity of ``percent`` / 100."""
+    bands = 1
+    while (1 - percent / 100) ** bands > 1 - RECALL:
+        bands += 1
+    return bands
 
 
-def _phrase(percent: int) -> int:
-    """Words of a key."""
-    return max(1, 2 * _run(percent) // 3)
-
-
-def _chosen(hashed: np.ndarray, begin: np.ndarray, size: int) -> np.ndarray:
-    """Indexes of the phrases that are the smallest of ``size`` consecutive ones inside their text."""
+def _smallest(hashed: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Whether each shingle is the smallest of a paragraph."""
     n = len(hashed)
-    if n < size:
-        return np.zeros(0, np.int64)
-    low = _extreme(hashed, size, np.minimum)
+    if n < _SPAN:
+        return np.zeros(n, bool)
+    low = _extreme(hashed, _SPAN, np.minimum)
     owner = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
-    low[owner[:n - size + 1] != owner[size - 1:]] = 0
-    edge = np.zeros(size - 1, np.uint64)
-    return np.flatnonzero(_extreme(np.concatenate((edge, low, edge)), size, np.maximum) == hashed)
+    low[owner[:n - _SPAN + 1] != owner[_SPAN - 1:]] = 0
+    edge = np.zeros(_SPAN - 1, np.uint64)
+    return _extreme(np.concatenate((edge, low, edge)), _SPAN, np.maximum) == hashed
 
 
 def _entries(percent: int):
-    run, phrase = _run(percent), _phrase(percent)
+    bands = _bands(percent)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles that are the smallest of a paragraph in some band."""
         for batch in batches:
             for texts in slices(batch.column(1)):
-                hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, phrase)
-                hashed |= np.uint64(1)
-                at = _chosen(hashed, begin, run - phrase + 1)
+                shingles, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
+                chosen = np.zeros(len(shingles), bool)
+                for band in range(bands):
+                    chosen |= _smallest(mix(shingles + np.uint64(band)) | np.uint64(1), begin)
+                at = np.flatnonzero(chosen)
                 owner = np.searchsorted(begin, at, "right") - 1
-                long = np.diff(texts.first)[owner] >= PARAGRAPH_WORDS
-                at, owner = at[long], owner[long]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + texts.rows.start)), pa.array((at - begin[owner]).astype(np.int32)), pa.array(hashed[at].view(np.int64))],
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + texts.rows.start)), pa.array((at - begin[owner]).astype(np.int32)), pa.array(shingles[at].view(np.int64))],
                                                  ["doc_id", "at", "key"])
     return entries
 
 
-def _surroundings(percent: int):
-    reach = PARAGRAPH_WORDS - _phrase(percent)
-
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Short hashes of the distinct shingles in all paragraphs that hold a key, and how many a paragraph at the threshold shares."""
-        for batch in batches:
-            places = batch.column(2)
-            for texts in slices(batch.column(1)):
-                hashed, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
-                short = (hashed >> np.uint64(48)).astype(np.uint16).view(np.int16)
-                ids, keys, near, need = [], [], [], []
-                for i in range(len(texts)):
-                    own = short[begin[i]:begin[i + 1]]
-                    for place in places[texts.rows.start + i].as_py():
-                        around = own[max(place["at"] - reach, 0):place["at"] + _SPAN]
-                        distinct = np.unique(around)
-                        ids.append(batch.column(0)[texts.rows.start + i].as_py())
-                        keys.append(place["key"])
-                        near.append(distinct)
-                        need.append(max(1, -(-2 * percent * _SPAN // (100 + percent)) - len(around) + len(distinct)))
-                ends = np.cumsum([0, *map(len, near)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([short[:0], *near]))), pa.array(need, pa.int32())],
-                    ["doc_id", "key", "near", "need"])
-    return surroundings
-
-
 def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Spans of shingles of ``one`` that repeat a passage of ``two``, as (first, last) indexes."""
     if len(one) < _SPAN or len(two) < _SPAN:
@@ -143,6 +118,24 @@ def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, i
             found.append((a, b))
         else:  # too many changes as a whole: what is left are the parts copied word by word
             found += [(a + c, a + d) for c, d in _covered(counts[a:b + 2 - _SPAN] == _SPAN) if alike(a + c, a + d)]
+    last = order[np.minimum(np.searchsorted(ranked, one, "right"), len(two)) - 1]
+    own = np.flatnonzero(shared)
+    return found + [span for span in _aligned(one, two, np.concatenate((place[own], last[own])) - np.tile(own, 2), percent) if not any(a <= span[0] and span[1] <= b for a, b in found)]
+
+
+def _aligned(one: np.ndarray, two: np.ndarray, shifts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Spans of ``one`` that ``two`` has at one of the most frequent ``shifts``, for texts that repeat parts in another order."""
+    values, counts = np.unique(shifts, return_counts=True)
+    found = []
+    for shift in values[np.argsort(-counts, kind="stable")[:SHIFTS]][:np.count_nonzero(counts >= _SPAN // 3)].tolist():
+        begin, end = max(0, -shift), min(len(one), len(two) - shift)
+        if end - begin < _SPAN:
+            continue
+        equal = one[begin:end] == two[begin + shift:end + shift]
+        inside = np.concatenate(([0], np.cumsum(equal)))
+        for a, b in _covered(inside[_SPAN:] - inside[:-_SPAN] >= 2 * percent * _SPAN / (100 + percent)):
+            own = np.flatnonzero(equal[a:b + 1]) + a + begin
+            found.append((int(own[0]), int(own[-1])))
     return found
 
 
@@ -158,47 +151,58 @@ def _covered(full: np.ndarray) -> list[tuple[int, int]]:
     return merged
 
 
-def _whole(column: pa.Array, rows: slice) -> Texts:
-    return next(slices(column.slice(rows.start, rows.stop - rows.start), 1 << 62))
+def _further(percent: int) -> int:
+    """Words that two documents with a common paragraph have in a row beyond a head that lacks it, on one side at least."""
+    most = -(-2 * percent * _SPAN // (100 + percent)) - 1 + SHINGLE_WORDS - 1  # that either can share with the head
+    return max(1, -(-(PARAGRAPH_WORDS - most) // 2))
 
 
-def _compare(percent: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_ranges([batch.column(2), batch.column(3)]):
-                one, two = (_whole(batch.column(k), rows) for k in (2, 3))
-                (left, _, at), (right, _, to) = (windows(t.word_hashes(fold_case=True), t.first, SHINGLE_WORDS) for t in (one, two))
-                out = [(i, a, b + SHINGLE_WORDS) for i in range(len(one)) for a, b in _common(left[at[i]:at[i + 1]], right[to[i]:to[i + 1]], percent)]
-                if out:
-                    row, first, end = (np.array(x, np.int64) for x in zip(*out, strict=True))
-                    at_row = pa.array(row + rows.start)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(at_row), batch.column(1).take(at_row), pa.array(first), pa.array(end)],
-                                                     ["doc_id", "copy_of", "first_word", "end_word"])
-    return compare
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The passages of doc_id that copy_of has as well, for settled pairs of them."""
-    wanted = pairs.select("doc_id").unionByName(pairs.select(F.col("copy_of").alias("doc_id"))).distinct()
-    with kept_while(texts.join(wanted, "doc_id", "left_semi")) as found:
-        both = (pairs.join(found, "doc_id").join(found.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
-                .select("doc_id", "copy_of", "text", "other"))
-        return settle(both.mapInArrow(_compare(percent), "doc_id long, copy_of long, first_word long, end_word long").distinct())
-
-
-def _pairs_apart(under: DataFrame, spans: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents with enough in common around a key, at places (doc_id, at, key) of ``under`` that no passage in ``spans`` covers."""
-    covered = spans.select(F.col("doc_id").alias("_in"), "first_word", "end_word").distinct()
-    left = settle(under.select("doc_id", "at", "key").join(
-        covered, (F.col("doc_id") == F.col("_in")) & (F.col("at") >= F.col("first_word")) & (F.col("at") + _phrase(percent) <= F.col("end_word")), "left_anti"))
-    several = settle(left.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"))
-    places = left.join(several, "key").groupBy("doc_id").agg(F.collect_list(F.struct("at", "key")).alias("places"))
-    around = settle(texts.join(places, "doc_id").select("doc_id", "text", "places")
-                    .mapInArrow(_surroundings(percent), "doc_id long, key long, near array<smallint>, need int").distinct())
-    one, two = around.alias("one"), around.alias("two")
-    alike = F.size(F.array_intersect("one.near", "two.near")) >= F.least("one.need", "two.need")
-    return (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.doc_id") > F.col("two.doc_id")) & alike)
-            .select(F.col("one.doc_id").alias("doc_id"), F.col("two.doc_id").alias("copy_of")).distinct())
+def _departures(own: np.ndarray, other: np.ndarray, places: list[dict], further: int) -> list[tuple[int, int]]:
+    """(place, key) where ``own`` leaves the words of ``other`` within reach of a shared shingle.
+
+    The key tells the shingle's key, the side, how far away that is, and the next words there.
+    """
+    out = []
+    at, there = (np.array([p[name] for p in places], np.int64) for name in ("at", "head_at"))
+    key = np.array([p["key"] for p in places], np.int64).view(np.uint64)
+    for side, step in ((np.uint64(0), -1), (np.uint64(1), 1)):
+        reach = np.arange(_REACH) if step > 0 else -np.arange(_REACH)
+        edge = SHINGLE_WORDS if step > 0 else -1
+        mine, others = (x[:, None] + edge + reach for x in (at, there))
+        inside, outside = (mine >= 0) & (mine < len(own)), (others < 0) | (others >= len(other))
+        word = own[np.clip(mine, 0, len(own) - 1)]
+        leaves = inside & (outside | (word != other[np.clip(others, 0, len(other) - 1)]))
+        row = np.flatnonzero(leaves.any(axis=1))
+        far = leaves[row].argmax(axis=1)
+        start = mine[row, far]
+        row, far, start = (x[(start + step * (further - 1) >= 0) & (start + step * (further - 1) < len(own))] for x in (row, far, start))
+        keys = key[row] ^ mix(far.astype(np.uint64) * np.uint64(2) + side)
+        for k in range(further):
+            keys = mix(keys + own[start + step * k])
+        out += zip(at[row].tolist(), keys.view(np.int64).tolist(), strict=True)
+    return out
+
+
+def _compared(percent: int, turn: int):
+    """Compare documents with their heads in round ``turn``, which has a bit of its own in the column heads."""
+    bit = 1 << turn if turn < 63 else 0
+    schema = pa.schema([("doc_id", pa.int64()), ("copy_of", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("key", pa.int64()), ("heads", pa.int64())])
+
+    def read(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
+        words = texts.word_hashes(fold_case=True)
+        shingles, _, begin = windows(words, texts.first, SHINGLE_WORDS)
+        return list(zip(pieces(words, texts.first), pieces(shingles, begin), strict=True))
+
+    def found(pair: dict, own: tuple, head: tuple) -> list[tuple]:
+        """The passages that the head has as well, and the keys of places where the document has more."""
+        spans = [(a, b + SHINGLE_WORDS) for a, b in _common(own[1], head[1], percent)]
+        passages = [(pair["doc_id"], pair["head"], a, b, None, None) for a, b in spans]
+        if not pair["places"]:
+            return passages
+        heads = {p["at"]: p["heads"] | (bit if any(a <= p["at"] < b for a, b in spans) else 0) for p in pair["places"]}
+        return passages + [(pair["doc_id"], None, at, None, key, heads[at]) for at, key in _departures(own[0], head[0], pair["places"], _further(percent))]
+
+    return lambda batches: compare(batches, read, found, schema)
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -212,17 +216,43 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    with kept_while(texts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
-        shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("high")).where("head < high").drop("high"))
-        under = settle(entries.join(shared, "key").where("doc_id <> head"))
-    pairs = settle(under.select("doc_id", F.col("head").alias("copy_of")).distinct())
-    spans = _compared(pairs, texts, percent)
-    others = settle(_pairs_apart(under, spans, texts, percent).join(pairs, ["doc_id", "copy_of"], "left_anti"))
-    spans = spans.unionByName(_compared(others, texts, percent))
+    firsts, copies = first_of_each_text(texts)
+    found = []
+    with kept_while(firsts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
+        entries = entries.withColumn("heads", F.lit(0).cast("long"))
+        while True:
+            heads = (entries.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.bit_and("heads").alias("common"))
+                     .where("head.doc_id < last and common = 0").select("key", "head", (F.col("n") > 2).alias("more")))
+            under = entries.join(settle(heads), "key").where("doc_id <> head.doc_id")
+            # where only two documents share a key, neither has more in common with a third one there
+            shared = F.when(F.col("more"), F.struct("at", F.col("head.at").alias("head_at"), "key", "heads"))
+            pairs = settle(under.groupBy("doc_id", F.col("head.doc_id").alias("head")).agg(F.collect_list(shared).alias("places")))
+            if pairs.isEmpty():
+                break
+            compared = beside_heads(pairs, firsts).mapInArrow(_compared(percent, len(found)), "doc_id long, copy_of long, first_word int, end_word int, key long, heads long")
+            result = settle(compared)
+            found.append(result.where("copy_of is not null").drop("key", "heads"))
+            entries = result.where("copy_of is null").groupBy("doc_id", F.col("first_word").alias("at"), "key").agg(F.bit_or("heads").alias("heads"))
+    whole = settle(texts.join(small(copies), "doc_id").mapInArrow(_word_counts, "doc_id long, copy_of long, first_word int, end_word int"))
+    spans = whole
+    for some in found:
+        spans = spans.unionByName(some)
+    spans = settle(spans.distinct())
     groups = connected_components(spans.select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b")))
     return spans.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id")
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts (doc_id, text, lead) that repeat all of another as one passage, if they are long enough for one."""
+    for batch in batches:
+        for texts in slices(batch.column("text")):
+            words = np.diff(texts.first)
+            long = np.flatnonzero(words >= PARAGRAPH_WORDS)
+            rows = pa.array(long + texts.rows.start)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("lead").take(rows), pa.array(np.zeros(len(long), np.int32)), pa.array(words[long].astype(np.int32))],
+                                             ["doc_id", "copy_of", "first_word", "end_word"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column(2).to_pylist()

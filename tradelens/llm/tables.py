@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.session import checkpoint_root, scratch_dir
 
@@ -39,3 +40,21 @@ def kept_while(df: DataFrame) -> Iterator[DataFrame]:
     finally:
         place = spark._jvm.org.apache.hadoop.fs.Path(path)
         place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+# ids and a few numbers beside them: what is sent to every executor stays under about 64 MB
+BROADCAST_ROWS = 2_000_000
+ROWS_PER_PARTITION = 50_000
+
+
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, which has so many narrow ``rows``, in no more partitions than they need."""
+    return df.coalesce(1 + rows // ROWS_PER_PARTITION)
+
+
+def small(narrow: DataFrame) -> DataFrame:
+    """Settled, ``narrow`` rows, marked to be sent to every executor if there are few enough.
+
+    What is joined to them then need not be shuffled; with more rows Spark joins as it sees fit.
+    """
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow

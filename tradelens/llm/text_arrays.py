@@ -128,13 +128,3 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
         taken = padded[at + k] if k == 0 else np.where(left > k, padded[at + k], np.uint64(0))
         out = mix(out * np.uint64(0x2545F4914F6CDD1D) + taken)
     return out, at, begin
-
-
-def row_ranges(columns: list[pa.Array]) -> Iterator[slice]:
-    """Ranges of rows whose texts in all columns hold about SLICE_BYTES, one row at least."""
-    size = np.cumsum(sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
-    at = 0
-    while at < len(size):
-        to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        yield slice(at, to)
-        at = to
