@@ -4,7 +4,8 @@ Every 50 consecutive words are a paragraph, wherever a line or sentence ends, so
 found inside any other text. A paragraph's MinHash signature is the smallest of its five-word
 shingles under each of a few hash functions. Every function is a band of one row: two paragraphs
 collide where one shingle is smallest in both, and the number of bands is chosen so that those at
-the threshold hardly ever miss each other.
+the threshold hardly ever miss each other. As passages go on, the shingle is joined to the words
+before it or after it, so that common phrases alone bring no documents together.
 
 Copies of a whole text count once. Under a shared key, each document is compared with the one of
 the smallest doc_id, its head: the passage must hold 50 words, and the exact Jaccard similarity of
@@ -12,7 +13,7 @@ its shingles to the aligned part of the other text must reach the threshold. Two
 also share more with each other than with their head. Both then leave the words of the head at
 the same place with the same words, so that place and words make their key in the next round, in
 which they get a head of their own. That is only done where not all documents of a key have a
-passage in common with one earlier head, and rounds go on until no such key is left. Documents
+passage in common with the head they left there, and rounds go on until no such key is left. Documents
 joined by passages form components; the copy in the document with the larger doc_id is the one to remove.
 """
 
@@ -35,6 +36,8 @@ PARAGRAPH_WORDS = 50
 SHIFTS = 16  # distances between copied parts that are tried for a pair of texts
 RECALL = 0.995  # of pairs of paragraphs at the threshold that share a band
 _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1  # shingles in a paragraph
+PHRASE_WORDS = 9  # of a key: a shingle and what stands before or after it
+_STEP = 25
 _REACH = PARAGRAPH_WORDS - SHINGLE_WORDS  # words beside a shingle that its paragraphs reach
 
 
@@ -71,16 +74,20 @@ def _entries(percent: int):
     bands = _bands(percent)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The shingles that are the smallest of a paragraph in some band."""
+        """The phrases on both sides of shingles that are the smallest of a paragraph in some band."""
         for batch in batches:
             for texts in slices(batch.column(1)):
-                shingles, _, begin = windows(texts.word_hashes(fold_case=True), texts.first, SHINGLE_WORDS)
-                chosen = np.zeros(len(shingles), bool)
+                words = texts.word_hashes(fold_case=True)
+                shingles, at, begin = windows(words, texts.first, SHINGLE_WORDS)
+                chosen = np.zeros(len(words), bool)
                 for band in range(bands):
-                    chosen |= _smallest(mix(shingles + np.uint64(band)) | np.uint64(1), begin)
-                at = np.flatnonzero(chosen)
-                owner = np.searchsorted(begin, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + texts.rows.start)), pa.array((at - begin[owner]).astype(np.int32)), pa.array(shingles[at].view(np.int64))],
+                    chosen[at[_smallest(mix(shingles + np.uint64(band)) | np.uint64(1), begin)]] = True
+                phrases, at, begin = windows(words, texts.first, PHRASE_WORDS)
+                ends = at + PHRASE_WORDS - SHINGLE_WORDS
+                long = np.repeat(np.diff(texts.first) >= PARAGRAPH_WORDS, np.diff(begin))
+                taken = np.flatnonzero(long & (chosen[at] | chosen[np.minimum(ends, len(words) - 1)])) if len(words) else at
+                owner = np.searchsorted(begin, taken, "right") - 1
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + texts.rows.start)), pa.array((taken - begin[owner]).astype(np.int32)), pa.array(phrases[taken].view(np.int64))],
                                                  ["doc_id", "at", "key"])
     return entries
 
@@ -109,7 +116,7 @@ def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, i
                 return True
         return False
 
-    found = []
+    found, whole = [], True
     # two sets of s shingles with o in common have the similarity o / (2 s - o)
     for a, b in _covered(counts >= 2 * percent * _SPAN / (100 + percent)):
         own = np.flatnonzero(shared[a:b + 1]) + a
@@ -117,7 +124,10 @@ def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, i
         if alike(a, b):
             found.append((a, b))
         else:  # too many changes as a whole: what is left are the parts copied word by word
+            whole = False
             found += [(a + c, a + d) for c, d in _covered(counts[a:b + 2 - _SPAN] == _SPAN) if alike(a + c, a + d)]
+    if whole:
+        return found
     last = order[np.minimum(np.searchsorted(ranked, one, "right"), len(two)) - 1]
     own = np.flatnonzero(shared)
     return found + [span for span in _aligned(one, two, np.concatenate((place[own], last[own])) - np.tile(own, 2), percent) if not any(a <= span[0] and span[1] <= b for a, b in found)]
@@ -157,36 +167,36 @@ def _further(percent: int) -> int:
     return max(1, -(-(PARAGRAPH_WORDS - most) // 2))
 
 
-def _departures(own: np.ndarray, other: np.ndarray, places: list[dict], further: int) -> list[tuple[int, int]]:
+def _departures(own: np.ndarray, other: np.ndarray, places: list[dict], head: int, further: int) -> list[tuple[int, int]]:
     """(place, key) where ``own`` leaves the words of ``other`` within reach of a shared shingle.
 
-    The key tells the shingle's key, the side, how far away that is, and the next words there.
+    The key tells the head, where its words are left, to which side, and the next words there; the
+    place is the last shingle in common.
     """
-    out = []
     at, there = (np.array([p[name] for p in places], np.int64) for name in ("at", "head_at"))
-    key = np.array([p["key"] for p in places], np.int64).view(np.uint64)
-    for side, step in ((np.uint64(0), -1), (np.uint64(1), 1)):
-        reach = np.arange(_REACH) if step > 0 else -np.arange(_REACH)
-        edge = SHINGLE_WORDS if step > 0 else -1
-        mine, others = (x[:, None] + edge + reach for x in (at, there))
+    # of shingles close to each other in both texts one is enough, from which the reach is longer
+    _, one = np.unique(np.stack((at - there, at // _STEP)), axis=1, return_index=True)
+    at, there, reach = at[one], there[one], np.arange(_REACH + _STEP)
+    out = set()
+    for side, step, edge in ((0, -1, -1), (1, 1, SHINGLE_WORDS)):
+        mine, others = (x[:, None] + edge + step * reach for x in (at, there))
         inside, outside = (mine >= 0) & (mine < len(own)), (others < 0) | (others >= len(other))
-        word = own[np.clip(mine, 0, len(own) - 1)]
-        leaves = inside & (outside | (word != other[np.clip(others, 0, len(other) - 1)]))
+        leaves = inside & (outside | (own[np.clip(mine, 0, len(own) - 1)] != other[np.clip(others, 0, len(other) - 1)]))
         row = np.flatnonzero(leaves.any(axis=1))
         far = leaves[row].argmax(axis=1)
-        start = mine[row, far]
-        row, far, start = (x[(start + step * (further - 1) >= 0) & (start + step * (further - 1) < len(own))] for x in (row, far, start))
-        keys = key[row] ^ mix(far.astype(np.uint64) * np.uint64(2) + side)
+        start, left = mine[row, far], others[row, far]
+        end = start + step * (further - 1)
+        fits = (end >= 0) & (end < len(own))
+        start, left = start[fits], left[fits]
+        keys = mix((np.full(len(left), head, np.int64) * 2 + side).view(np.uint64)) ^ left.view(np.uint64)
         for k in range(further):
             keys = mix(keys + own[start + step * k])
-        out += zip(at[row].tolist(), keys.view(np.int64).tolist(), strict=True)
-    return out
+        out.update(zip((start + 1 if side == 0 else start - SHINGLE_WORDS).tolist(), keys.view(np.int64).tolist(), strict=True))
+    return sorted(out)
 
 
-def _compared(percent: int, turn: int):
-    """Compare documents with their heads in round ``turn``, which has a bit of its own in the column heads."""
-    bit = 1 << turn if turn < 63 else 0
-    schema = pa.schema([("doc_id", pa.int64()), ("copy_of", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("key", pa.int64()), ("heads", pa.int64())])
+def _compared(percent: int):
+    schema = pa.schema([("doc_id", pa.int64()), ("copy_of", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("key", pa.int64()), ("linked", pa.bool_())])
 
     def read(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
         words = texts.word_hashes(fold_case=True)
@@ -199,8 +209,8 @@ def _compared(percent: int, turn: int):
         passages = [(pair["doc_id"], pair["head"], a, b, None, None) for a, b in spans]
         if not pair["places"]:
             return passages
-        heads = {p["at"]: p["heads"] | (bit if any(a <= p["at"] < b for a, b in spans) else 0) for p in pair["places"]}
-        return passages + [(pair["doc_id"], None, at, None, key, heads[at]) for at, key in _departures(own[0], head[0], pair["places"], _further(percent))]
+        linked = lambda at: any(a <= at and at + SHINGLE_WORDS <= b for a, b in spans)
+        return passages + [(pair["doc_id"], None, at, None, key, linked(at)) for at, key in _departures(own[0], head[0], pair["places"], pair["head"], _further(percent))]
 
     return lambda batches: compare(batches, read, found, schema)
 
@@ -219,20 +229,20 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     firsts, copies = first_of_each_text(texts)
     found = []
     with kept_while(firsts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
-        entries = entries.withColumn("heads", F.lit(0).cast("long"))
+        entries = entries.withColumn("linked", F.lit(False))
         while True:
-            heads = (entries.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.bit_and("heads").alias("common"))
-                     .where("head.doc_id < last and common = 0").select("key", "head", (F.col("n") > 2).alias("more")))
+            heads = (entries.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.bool_and("linked").alias("linked"))
+                     .where("head.doc_id < last and not linked").select("key", "head", (F.col("n") > 2).alias("more")))
             under = entries.join(settle(heads), "key").where("doc_id <> head.doc_id")
             # where only two documents share a key, neither has more in common with a third one there
-            shared = F.when(F.col("more"), F.struct("at", F.col("head.at").alias("head_at"), "key", "heads"))
+            shared = F.when(F.col("more"), F.struct("at", F.col("head.at").alias("head_at")))
             pairs = settle(under.groupBy("doc_id", F.col("head.doc_id").alias("head")).agg(F.collect_list(shared).alias("places")))
             if pairs.isEmpty():
                 break
-            compared = beside_heads(pairs, firsts).mapInArrow(_compared(percent, len(found)), "doc_id long, copy_of long, first_word int, end_word int, key long, heads long")
+            compared = beside_heads(pairs, firsts).mapInArrow(_compared(percent), "doc_id long, copy_of long, first_word int, end_word int, key long, linked boolean")
             result = settle(compared)
-            found.append(result.where("copy_of is not null").drop("key", "heads"))
-            entries = result.where("copy_of is null").groupBy("doc_id", F.col("first_word").alias("at"), "key").agg(F.bit_or("heads").alias("heads"))
+            found.append(result.where("copy_of is not null").drop("key", "linked"))
+            entries = result.where("copy_of is null").groupBy("doc_id", F.col("first_word").alias("at"), "key").agg(F.bool_or("linked").alias("linked"))
     whole = settle(texts.join(small(copies), "doc_id").mapInArrow(_word_counts, "doc_id long, copy_of long, first_word int, end_word int"))
     spans = whole
     for some in found:
