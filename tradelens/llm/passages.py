@@ -174,9 +174,7 @@ def _departures(own: np.ndarray, other: np.ndarray, places: list[dict], head: in
     place is the last shingle in common.
     """
     at, there = (np.array([p[name] for p in places], np.int64) for name in ("at", "head_at"))
-    # of shingles close to each other in both texts one is enough, from which the reach is longer
-    _, one = np.unique(np.stack((at - there, at // _STEP)), axis=1, return_index=True)
-    at, there, reach = at[one], there[one], np.arange(_REACH + _STEP)
+    reach = np.arange(_REACH + _STEP)  # from one shingle for all that were close to it
     out = set()
     for side, step, edge in ((0, -1, -1), (1, 1, SHINGLE_WORDS)):
         mine, others = (x[:, None] + edge + step * reach for x in (at, there))
@@ -236,7 +234,9 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
             under = entries.join(settle(heads), "key").where("doc_id <> head.doc_id")
             # where only two documents share a key, neither has more in common with a third one there
             shared = F.when(F.col("more"), F.struct("at", F.col("head.at").alias("head_at")))
-            pairs = settle(under.groupBy("doc_id", F.col("head.doc_id").alias("head")).agg(F.collect_list(shared).alias("places")))
+            # of shingles close to each other in both texts one is enough
+            near = under.groupBy("doc_id", F.col("head.doc_id").alias("head"), F.col("at") - F.col("head.at"), F.floor(F.col("at") / _STEP)).agg(F.min(shared).alias("place"))
+            pairs = settle(near.groupBy("doc_id", "head").agg(F.collect_list("place").alias("places")))
             if pairs.isEmpty():
                 break
             compared = beside_heads(pairs, firsts).mapInArrow(_compared(percent), "doc_id long, copy_of long, first_word int, end_word int, key long, linked boolean")
