@@ -4,7 +4,8 @@ Every 50 consecutive words are a paragraph, wherever a line or sentence ends, so
 found inside any other text. A paragraph's MinHash signature is the smallest of its five-word
 shingles under each of a few hash functions. Every function is a band of one row: two paragraphs
 collide where one shingle is smallest in both, and the number of bands is chosen so that those at
-the threshold hardly ever miss each other. As passages go on, the shingle is joined to the words
+the threshold hardly ever miss each other. Shingles that say one or two words over and over are
+smallest only in paragraphs that hold nothing else, as any text may have some. As passages go on, the shingle is joined to the words
 before it or after it, so that common phrases alone bring no documents together.
 
 Copies of a whole text count once. Under a shared key, each document is compared with the one of
@@ -13,7 +14,8 @@ its shingles to the aligned part of the other text must reach the threshold. Two
 also share more with each other than with their head. Both then leave the words of the head at
 the same place with the same words, so that place and words make their key in the next round, in
 which they get a head of their own. That is only done where not all documents of a key have a
-passage in common with the head they left there, and rounds go on until no such key is left. Documents
+passage in common with the head they left there, and rounds go on until no such key is left. Words
+between passages that are too few for another one count as part of them. Documents
 joined by passages form components; the copy in the document with the larger doc_id is the one to remove.
 """
 
@@ -70,6 +72,14 @@ def _smallest(hashed: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return _extreme(np.concatenate((edge, low, edge)), _SPAN, np.maximum) == hashed
 
 
+def _monotonous(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the shingles that begin ``at`` these words have every word again two words later."""
+    again = np.ones(len(at), bool)
+    for k in range(SHINGLE_WORDS - 2):
+        again &= words[at + k] == words[at + k + 2]
+    return again
+
+
 def _entries(percent: int):
     bands = _bands(percent)
 
@@ -79,9 +89,10 @@ def _entries(percent: int):
             for texts in slices(batch.column(1)):
                 words = texts.word_hashes(fold_case=True)
                 shingles, at, begin = windows(words, texts.first, SHINGLE_WORDS)
+                last = _monotonous(words, at).astype(np.uint64) << np.uint64(63)
                 chosen = np.zeros(len(words), bool)
                 for band in range(bands):
-                    chosen[at[_smallest(mix(shingles + np.uint64(band)) | np.uint64(1), begin)]] = True
+                    chosen[at[_smallest(last | mix(shingles + np.uint64(band)) >> np.uint64(1) | np.uint64(1), begin)]] = True
                 phrases, at, begin = windows(words, texts.first, PHRASE_WORDS)
                 ends = at + PHRASE_WORDS - SHINGLE_WORDS
                 long = np.repeat(np.diff(texts.first) >= PARAGRAPH_WORDS, np.diff(begin))
@@ -167,13 +178,25 @@ def _further(percent: int) -> int:
     return max(1, -(-(PARAGRAPH_WORDS - most) // 2))
 
 
-def _departures(own: np.ndarray, other: np.ndarray, places: list[dict], head: int, further: int) -> list[tuple[int, int]]:
+def _left_over(spans: list[tuple[int, int]], words: int) -> list[tuple[int, int]]:
+    """Stretches of a text of so many ``words`` outside ``spans`` in which another passage has room."""
+    free, end = [], 0
+    for a, b in [*sorted(spans), (words, words)]:
+        if a - end >= PARAGRAPH_WORDS:
+            free.append((end, a))
+        end = max(end, b)
+    return free
+
+
+def _departures(own: np.ndarray, other: np.ndarray, places: list[int], head: int, further: int) -> list[tuple[int, int]]:
     """(place, key) where ``own`` leaves the words of ``other`` within reach of a shared shingle.
 
+    A place holds two word numbers, of the shingle in ``own`` (upper 32 bits) and in ``other``.
     The key tells the head, where its words are left, to which side, and the next words there; the
     place is the last shingle in common.
     """
-    at, there = (np.array([p[name] for p in places], np.int64) for name in ("at", "head_at"))
+    both = np.array(places, np.int64)
+    at, there = both >> 32, both & 0xFFFFFFFF
     reach = np.arange(_REACH + _STEP)  # from one shingle for all that were close to it
     out = set()
     for side, step, edge in ((0, -1, -1), (1, 1, SHINGLE_WORDS)):
@@ -207,7 +230,8 @@ def _compared(percent: int):
         passages = [(pair["doc_id"], pair["head"], a, b, None, None) for a, b in spans]
         if not pair["places"]:
             return passages
-        linked = lambda at: any(a <= at and at + SHINGLE_WORDS <= b for a, b in spans)
+        free = _left_over(spans, len(own[0]))
+        linked = lambda at: bool(spans) and not any(at < b and at + SHINGLE_WORDS > a for a, b in free)
         return passages + [(pair["doc_id"], None, at, None, key, linked(at)) for at, key in _departures(own[0], head[0], pair["places"], pair["head"], _further(percent))]
 
     return lambda batches: compare(batches, read, found, schema)
@@ -233,7 +257,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
                      .where("head.doc_id < last and not linked").select("key", "head", (F.col("n") > 2).alias("more")))
             under = entries.join(settle(heads), "key").where("doc_id <> head.doc_id")
             # where only two documents share a key, neither has more in common with a third one there
-            shared = F.when(F.col("more"), F.struct("at", F.col("head.at").alias("head_at")))
+            shared = F.when(F.col("more"), F.shiftleft(F.col("at").cast("long"), 32) + F.col("head.at"))
             # of shingles close to each other in both texts one is enough
             near = under.groupBy("doc_id", F.col("head.doc_id").alias("head"), F.col("at") - F.col("head.at"), F.floor(F.col("at") / _STEP)).agg(F.min(shared).alias("place"))
             pairs = settle(near.groupBy("doc_id", "head").agg(F.collect_list("place").alias("places")))
