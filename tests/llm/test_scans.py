@@ -68,6 +68,14 @@ def test_assigned_values_of_any_form_are_found(frame, prose):
     assert {r["value"] for r in find_secrets(frame(rows)).collect()} == set(values[:3])
 
 
+def test_secrets_are_masked_only_where_they_were_found(frame, prose):
+    rows = [(i, f"{prose(i, 9)} password: JavaScript{i} must be on, é JavaScript{i}ing needs JavaScript{i} 123456789012345{i}") for i in range(6)]  # made up for the test
+    rows += [(0, f"{prose(50, 3)} another text 0 under the same id"), (9, None)]
+    masked = [(r["doc_id"], r["text"]) for r in mask_secrets(frame(rows)).collect()]
+    want = [(i, text and text.replace(f"password: JavaScript{i}", "password: [secret removed]")) for i, text in rows]
+    assert sorted(masked, key=str) == sorted(want, key=str)
+
+
 def test_rare_secrets_are_found_among_many_copies(frame, prose, monkeypatch):
     monkeypatch.setattr("tradelens.llm.secret_scan.TRAINING_ROWS", 20)
     rows = [(i, f"{prose(1, 9)} 1234567890123456 {prose(1, 9)}") for i in range(300)]

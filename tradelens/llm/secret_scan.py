@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.tables import settle, table
@@ -98,7 +98,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold:
     ``findings`` are reviewed candidates, as ``candidates`` returns them, with a ``label`` of
     1.0 (secret) or 0.0; without them, labels come from the format. Returns doc_id, start,
     value and probability for candidates of at least ``threshold``; values of a known key format
-have a probability of 1. Null texts have none; a
+    have a probability of 1. Null texts have none; a
     null source is a path without signs of an example. Where the labels are all alike, a
     forest can't be fitted: then exactly the findings that the format names are returned.
     """
@@ -118,11 +118,24 @@ have a probability of 1. Null texts have none; a
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by a note; all other columns stay."""
-    values = find_secrets(docs).groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_set(F.struct(F.length("value").alias("n"), "value")).alias("_values"))
-    joined = docs.join(settle(values), docs["doc_id"].eqNullSafe(F.col("_found_in")) & F.col("_values").isNotNull(), "left")
-    masked = F.aggregate(F.sort_array("_values", asc=False), F.col("text").cast("string"), lambda text, x: F.replace(text, x["value"], F.lit(MASK)))
-    return joined.select(*[F.when(F.col("_values").isNull(), docs[c]).otherwise(masked).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    """``docs`` with each secret in ``text`` replaced by a note where it was found; all other columns stay.
+
+    The same characters elsewhere in the text stay as well, unless they were found there too. Of
+    rows with the same doc_id, each loses the secrets that it has at the places found.
+    """
+    places = find_secrets(docs).groupBy(F.col("doc_id").alias("_found_in")).agg(F.sort_array(F.collect_set(F.struct("start", "value"))).alias("_places"))
+    joined = docs.join(settle(places), docs["doc_id"].eqNullSafe(F.col("_found_in")) & F.col("_places").isNotNull(), "left")
+    text = docs["text"].cast("string")
+
+    def mask(done: Column, place: Column) -> Column:
+        """``done`` holds the masked text so far and how many characters of the text it stands for."""
+        start, length = place["start"], F.length(place["value"])
+        here = (start >= done["upto"]) & (F.substr(text, start + 1, length) == place["value"])
+        masked = F.concat(done["masked"], F.substr(text, done["upto"] + 1, start - done["upto"]), F.lit(MASK))
+        return F.when(here, F.struct((start + length).alias("upto"), masked.alias("masked"))).otherwise(done)
+
+    masked = F.aggregate("_places", F.struct(F.lit(0).alias("upto"), F.lit("").alias("masked")), mask, lambda done: F.concat(done["masked"], F.substr(text, done["upto"] + 1)))
+    return joined.select(*[F.when(F.col("_places").isNull(), docs[c]).otherwise(masked).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
