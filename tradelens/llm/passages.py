@@ -253,13 +253,16 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     with kept_while(firsts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
         entries = entries.withColumn("linked", F.lit(False))
         while True:
-            heads = (entries.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.bool_and("linked").alias("linked"))
-                     .where("head.doc_id < last and not linked").select("key", "head", (F.col("n") > 2).alias("more")))
-            under = entries.join(settle(heads), "key").where("doc_id <> head.doc_id")
+            # most keys are of one document alone, so no more than the ids goes through the first shuffle
+            shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last").select("key", "head"))
+            meeting = entries.join(small(shared), "key")
+            heads = (meeting.groupBy("key").agg(F.min(F.when(F.col("doc_id") == F.col("head"), F.col("at"))).alias("head_at"), F.count("*").alias("n"), F.bool_and("linked").alias("linked"))
+                     .where("not linked").select("key", "head_at", (F.col("n") > 2).alias("more")))
+            under = meeting.where("doc_id <> head").join(small(settle(heads)), "key")
             # where only two documents share a key, neither has more in common with a third one there
-            shared = F.when(F.col("more"), F.shiftleft(F.col("at").cast("long"), 32) + F.col("head.at"))
+            place = F.when(F.col("more"), F.shiftleft(F.col("at").cast("long"), 32) + F.col("head_at"))
             # of shingles close to each other in both texts one is enough
-            near = under.groupBy("doc_id", F.col("head.doc_id").alias("head"), F.col("at") - F.col("head.at"), F.floor(F.col("at") / _STEP)).agg(F.min(shared).alias("place"))
+            near = under.groupBy("doc_id", "head", F.col("at") - F.col("head_at"), F.floor(F.col("at") / _STEP)).agg(F.min(place).alias("place"))
             pairs = settle(near.groupBy("doc_id", "head").agg(F.collect_list("place").alias("places")))
             if pairs.isEmpty():
                 break
