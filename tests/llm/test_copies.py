@@ -79,6 +79,12 @@ def test_passages_are_found_inside_other_text_and_cut(frame, prose):
     assert cut == {1: rows[0][1], 2: f"{prose(3)}\n{prose(4)}  {prose(5)}", 3: rows[2][1], 5: None, 6: "", 7: rows[6][1], 8: prose(8, 20_000) + " "}
 
 
+def test_passages_beside_texts_shorter_than_a_shingle(frame, prose):
+    for words in range(1, 6):
+        rows = [(1, prose(1)), (2, f"{prose(2)} {prose(1)}"), (3, prose(3, words))]
+        assert {(r["doc_id"], r["copy_of"]) for r in repeated_passages(frame(rows).coalesce(1)).collect()} == {(2, 1)}
+
+
 def test_passages_with_a_changed_word_are_found(frame, prose):
     rows = []
     for i in range(100):

@@ -75,8 +75,9 @@ def _smallest(hashed: np.ndarray, begin: np.ndarray) -> np.ndarray:
 def _monotonous(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether the shingles that begin ``at`` these words have every word again two words later."""
     again = np.ones(len(at), bool)
+    padded = np.concatenate((words, np.zeros(SHINGLE_WORDS, np.uint64)))  # the last text may be shorter than a shingle
     for k in range(SHINGLE_WORDS - 2):
-        again &= words[at + k] == words[at + k + 2]
+        again &= padded[at + k] == padded[at + k + 2]
     return again
 
 
