@@ -1,9 +1,11 @@
 """Quality rules, secret and licence scans. All texts, keys and passwords are made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tradelens.llm.licences import file_licences
@@ -43,6 +45,38 @@ def test_quality_counts_and_verdicts(frame):
     assert quality_verdicts(frame([])).count() == 0
 
 
+def log_perplexities(texts):
+    """Modified Kneser-Ney over the bytes of words, by plain counting."""
+    grams = lambda word: [padded[i:i + 5] for padded in [b"\2\2\2\2" + word.encode() + b"\3"] for i in range(len(padded) - 4)]
+    counts = [Counter(g for text in texts for word in WORD.findall(text) for g in grams(word))]
+    while len(counts) < 5:
+        counts.insert(0, Counter(g[1:] for g in counts[0]))
+    below = {b"": 1 / 256}
+    for own in counts:
+        times = Counter(own.values())
+        share = times[1] / max(times[1] + 2 * times[2], 1)
+        taken = [max(0.1 * k, min(k, k - (k + 1) * share * times[k + 1] / times[k])) if times[k] and times[1] + times[2] else k / 2 for k in (1, 2, 3)]
+        total, left = Counter(), Counter()
+        for g, n in own.items():
+            total[g[:-1]] += n
+            left[g[:-1]] += taken[min(n, 3) - 1]
+        below = {g: (n - taken[min(n, 3) - 1] + left[g[:-1]] * below[g[1:]]) / total[g[:-1]] for g, n in own.items()}
+    scores = [[math.log(below[g]) for word in WORD.findall(text) for g in grams(word)] for text in texts]
+    return [-sum(s) / len(s) for s in scores]
+
+
+@pytest.mark.parametrize("sent", [0, 3000, 10**6])
+def test_every_gram_counts_with_its_own_probability(frame, monkeypatch, sent):
+    monkeypatch.setattr("tradelens.llm.perplexity.SENT_GRAMS", sent, raising=False)
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choice("aaaabbbccdefghijk") for _ in range(draw.randint(2, 9))) for _ in range(80)) for _ in range(150)]
+    docs = frame(list(enumerate(texts)))
+    both = docs.unionByName(docs.withColumn("lang", F.lit(None).cast("string")))  # another language with the same words
+    want = [p for p in log_perplexities(texts) for _ in range(2)]
+    got = sorted((r["doc_id"], r["log_perplexity"]) for r in quality_verdicts(both).collect())
+    assert [p for _, p in got] == pytest.approx(want, abs=1e-6)
+
+
 def test_secrets_are_found_and_masked(frame, prose):
     keys = [f"AKIA{'QWERTZUIOPASDFGH'[i:]}{'2345672345672345'[:i]}" for i in range(1, 9)]
     rows = [(i, f"{prose(i, 20)} {key} {prose(i, 9)}") for i, key in enumerate(keys)]

@@ -1,11 +1,11 @@
 """Quality rules: word and line counts, and perplexity bands of a Kneser-Ney model.
 
 The model predicts the next byte of a word from the four before it. Spark counts the byte
-5-grams of every word of every document, per language, and derives the modified
-Kneser-Ney probabilities of all five orders as DataFrames. They are kept as arrays sorted
-by a hash of the n-gram, which a task searches. The hash has ``KEY_BITS`` bits, so the
-arrays hold at most 2**KEY_BITS entries per order at any corpus size, which bounds what is
-broadcast; n-grams that share a key share their mean.
+5-grams of every word of every document, per language, and derives their modified
+Kneser-Ney probabilities from those of the lower orders as DataFrames. The most frequent
+grams, at most ``SENT_GRAMS``, are sent to every task as sorted arrays. The grams that a
+document has beyond these are looked up by a join, so every gram counts with its own
+probability at any corpus size.
 
 A document is scored word by word, each distinct word of a slice once. Its log perplexity
 must lie in the band of its language: the quartiles of all documents that pass the other
@@ -16,26 +16,24 @@ band reaches further down, as good text that has many copies is well known to th
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import settle, table
+from tradelens.llm.tables import settle, small, table
 from tradelens.llm.text_arrays import Texts, _BYTE_CODES, _GAP, mix, slices, span_hashes, spans, windows
 
 ORDER = 5
-KEY_BITS = 22
+SENT_GRAMS = 2_000_000  # 12 bytes each in every Python worker
 SPREAD_ABOVE = 2.5
 SPREAD_BELOW = 5.0
 SHORT_WORDS = 100  # a text of so many words may stray 1.4 times as far as a long one
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-LANGUAGE_SLOTS = 1 << 16  # languages are told apart by a 16-bit hash of their code, null included
+WAITING_GRAMS = 1_000_000  # counted by a task before they are merged
 
 _START, _END = 2, 3  # control bytes that stand for the edges of a word
 _SYMBOL = np.zeros(256, bool)
@@ -43,10 +41,11 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _LETTER = (np.arange(256) & 0xC0 != 0x80) & ~_GAP  # first byte of a character in a word
 
 
-def _language_slots(column: pa.Array) -> np.ndarray:
-    coded = column.dictionary_encode()
-    slots = np.array([zlib.crc32(x.encode()) % (LANGUAGE_SLOTS - 1) + 1 for x in coded.dictionary.to_pylist()] + [0], np.uint64)
-    return slots[coded.indices.fill_null(len(slots) - 1).to_numpy(zero_copy_only=False)]
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number for each ``lang``, null included, in ``language``; there may be 2**23 of them."""
+    codes = rows.select(F.col("lang").alias("code")).distinct()
+    numbers = settle(codes.withColumn("language", F.dense_rank().over(Window.orderBy("code")).cast("long")))  # a row per language
+    return rows.join(small(numbers), F.col("lang").eqNullSafe(F.col("code"))).drop("lang", "code")
 
 
 def _distinct_words(texts: Texts, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +71,7 @@ def _grams(texts: Texts, words: np.ndarray, languages: np.ndarray) -> tuple[np.n
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the grams of this task; merged whenever some millions of rows have gathered."""
+    """Counts of the grams of this task; merged whenever ``WAITING_GRAMS`` have gathered."""
     grams, counts, waiting = [], [], 0
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +82,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
 
     for batch in batches:
-        languages = _language_slots(batch.column(0))
+        languages = batch.column(0).to_numpy().view(np.uint64)
         for texts in slices(batch.column(1)):
             own = languages[texts.rows]
             words, _, count = _distinct_words(texts, own)
@@ -91,9 +90,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams.append(gram)
             counts.append(np.repeat(count, np.diff(begin)).astype(float))
             waiting += len(gram)
-            if waiting > 3_000_000:
+            if waiting > WAITING_GRAMS:
                 keys, n = merged()
-                if len(keys) > 1_500_000:
+                if len(keys) > WAITING_GRAMS // 2:
                     yield rows(keys, n)
                     keys, n = keys[:0], n[:0]
                 grams, counts, waiting = [keys], [n], len(keys)
@@ -106,8 +105,8 @@ def _suffix(order: int) -> Column:
     return F.shiftleft(F.shiftright("gram", 40), 40).bitwiseOR(F.col("gram").bitwiseAND((1 << 8 * order) - 1))
 
 
-def _discounted(grams: DataFrame, order: int, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Modified Kneser-Ney (gram, p) of one order from its counts n, and (context, left): the weight left to the order below."""
+def _discounted(grams: DataFrame, order: int, lower: DataFrame | None) -> DataFrame:
+    """Modified Kneser-Ney (gram, n, p) of one order from its counts n and the probabilities of the order below."""
     language, context = F.shiftright("gram", 40).alias("language"), F.shiftright("gram", 8)
     times = [F.count(F.when(F.col("n") == k, 1)).cast("double").alias(f"n{k}") for k in (1, 2, 3, 4)]
     seen = grams.groupBy(language).agg(*times)
@@ -124,77 +123,41 @@ def _discounted(grams: DataFrame, order: int, lower: DataFrame | None) -> tuple[
         below = joined.withColumn("below", F.lit(1 / 256))
     else:
         below = joined.join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
-    return (below.select("gram", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * F.col("below")).alias("p")),
-            contexts.select("context", "left"))
+    return below.select("gram", "n", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * F.col("below")).alias("p"))
 
 
-def _key(gram: np.ndarray, order: int, context: bool) -> np.ndarray:
-    return (mix(gram + np.uint64((2 * order + context) << 57)) >> np.uint64(64 - KEY_BITS)).astype(np.uint32)
-
-
-def _keyed(order: int, context: bool):
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(_key(gram, order, context).astype(np.int32)), batch.column(1)], ["key", "value"])
-    return keyed
-
-
-class ByteModel:
-    """Sorted key and log-probability arrays per order; ``log_p`` backs off to lower orders."""
-
-    def __init__(self, arrays: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray]]):
-        self.arrays = arrays
-
-    def _find(self, gram: np.ndarray, order: int, context: bool) -> np.ndarray:
-        """The stored values; not-a-number where there is none."""
-        keys, values = self.arrays[order, context]
-        if not len(keys):
-            return np.full(len(gram), np.nan)
-        key = _key(gram, order, context)
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        return np.where(keys[at] == key, values[at], np.nan)
-
-    def log_p(self, gram: np.ndarray) -> np.ndarray:
-        out = self._find(gram, ORDER, False)
-        left = np.flatnonzero(np.isnan(out))
-        weight = np.zeros(len(left))
-        language = gram[left] >> np.uint64(40) << np.uint64(40)
-        for order in range(ORDER, 0, -1):
-            if not len(left):
-                break
-            own = language | gram[left] & np.uint64((1 << 8 * order) - 1)
-            found = self._find(own, order, False)
-            out[left] = weight + found
-            missing = np.isnan(found)
-            weight = (weight + np.nan_to_num(self._find(own >> np.uint64(8), order, True)))[missing]
-            left, language = left[missing], language[missing]
-        out[left] = weight - np.log(256)
-        return out
-
-
-def train(docs: DataFrame) -> ByteModel:
-    """Count all words of ``docs`` (lang, text) and return the model."""
-    counted = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_count_grams, "gram long, n long")
+def train(docs: DataFrame) -> DataFrame:
+    """The settled model (gram, n, log_p) of all words of ``docs`` (language, text): each 5-gram, how often it occurs, and its log probability."""
+    counted = docs.select("language", "text").mapInArrow(_count_grams, "gram long, n long")
     grams = {ORDER: settle(counted.groupBy("gram").agg(F.sum("n").alias("n")))}
     for order in range(ORDER - 1, 0, -1):  # below the highest order, in how many contexts a gram occurs
         grams[order] = grams[order + 1].groupBy(_suffix(order).alias("gram")).agg(F.count("*").alias("n"))
-    lower, parts = None, []
+    model = None
     for order in range(1, ORDER + 1):
-        lower, contexts = _discounted(grams[order], order, lower)
-        lower = settle(lower)
-        for context, rows in ((False, lower), (True, contexts)):
-            parts.append(rows.mapInArrow(_keyed(order, context), "key int, value double").groupBy("key").agg(F.avg("value").alias("value"))
-                         .select(F.lit(order).alias("order"), F.lit(context).alias("context"), "key", F.log("value").cast("float").alias("value")))
-    stored = reduce(DataFrame.unionByName, parts).toArrow()  # at most 2 * ORDER * 2**KEY_BITS rows
-    order, context, key, value = (stored.column(k).to_numpy() for k in range(4))
-    arrays = {}
-    for k in range(1, ORDER + 1):
-        for c in (False, True):
-            own = (order == k) & (context == c)
-            by = np.argsort(key[own])
-            arrays[k, c] = key[own][by].astype(np.uint32), value[own][by]
-    return ByteModel(arrays)
+        model = settle(_discounted(grams[order], order, model))
+    return model.select("gram", "n", F.log("p").alias("log_p"))
+
+
+def frequent_grams(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The grams in ascending order and log probabilities of the ``most`` frequent ones at most, and whether these are all."""
+    sizes = model.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()  # 63 rows at most
+    taken, least = 0, 63
+    for size, count in sizes:
+        if taken + count > most:
+            break
+        taken, least = taken + count, size
+    stored = model.where(F.floor(F.log2("n")) >= least).select("gram", F.col("log_p").cast("float")).toArrow()
+    gram, log_p = stored.column(0).to_numpy().view(np.uint64), stored.column(1).to_numpy()
+    by = np.argsort(gram)
+    return gram[by], log_p[by], taken == sum(count for _, count in sizes)
+
+
+def _found(grams: np.ndarray, log_p: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The log probabilities of the ``wanted`` grams; not-a-number for those that aren't in ``grams``."""
+    if not len(grams):
+        return np.full(len(wanted), np.nan)
+    at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+    return np.where(grams[at] == wanted, log_p[at].astype(float), np.nan)
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -223,26 +186,50 @@ def _counts(texts: Texts) -> list[np.ndarray]:
             repeated, _per_text(covered[:-2], texts.first)]
 
 
+def _rest(grams: np.ndarray, lost: np.ndarray, begin: np.ndarray, inverse: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Per text, the ``lost`` grams of all its words."""
+    before = np.concatenate(([0], np.cumsum(lost)))[begin]
+    count = np.diff(before)[inverse]
+    to = np.concatenate(([0], np.cumsum(count)))
+    taken = grams[lost][np.arange(to[-1]) + np.repeat(before[inverse] - to[:-1], count)]
+    return pa.ListArray.from_arrays(pa.array(to[first].astype(np.int32)), pa.array(taken.view(np.int64)))
+
+
 def _score(model):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = _language_slots(batch.column(1))
-            for texts in slices(batch.column(2)):
+            languages = batch.column(2).to_numpy().view(np.uint64)
+            for texts in slices(batch.column(3)):
                 own = languages[texts.rows]
                 words, inverse, _ = _distinct_words(texts, own)
                 gram, begin = _grams(texts, words, own)
-                log_p = np.concatenate(([0.0], np.cumsum(model.value.log_p(gram))))
+                found = _found(*model.value, gram)
+                log_p = np.concatenate(([0.0], np.cumsum(np.nan_to_num(found))))
                 total = np.concatenate(([0.0], np.cumsum(np.diff(log_p[begin])[inverse])))
                 size = np.concatenate(([0], np.cumsum(np.diff(begin)[inverse])))
-                steps = np.diff(size[texts.first])
-                perplexity = -np.diff(total[texts.first]) / np.maximum(steps, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.rows.start, len(texts)), pa.array(own.astype(np.int32)), *[pa.array(x.astype(np.int64)) for x in _counts(texts)],
-                     pa.array(perplexity, mask=steps == 0)],
-                    ["doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"])
+                    [*[batch.column(k).slice(texts.rows.start, len(texts)) for k in range(3)], *[pa.array(x.astype(np.int64)) for x in _counts(texts)],
+                     pa.array(np.diff(size[texts.first])), pa.array(np.diff(total[texts.first])), _rest(gram, np.isnan(found), begin, inverse, texts.first)],
+                    ["row", "doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "steps", "log_p", "rest"])
     return score
 
 
+def _scored(rows: DataFrame) -> DataFrame:
+    """Counts and log_perplexity of each row (doc_id, language, text), under a model of all of them."""
+    model = train(rows)
+    grams, log_p, whole = frequent_grams(model, SENT_GRAMS)
+    sent = rows.sparkSession.sparkContext.broadcast((grams, log_p))
+    scored = settle(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "language", "text").mapInArrow(
+        _score(sent), "row long, doc_id long, language long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, steps long, log_p double, rest array<long>"))
+    sent.destroy()  # the scores are kept
+    log_p = F.col("log_p")
+    if not whole:
+        known = model.select("gram", F.col("log_p").cast("float").alias("more"))
+        rest = scored.select("row", F.explode("rest").alias("gram")).join(known, "gram").groupBy("row").agg(F.sum("more").alias("more"))
+        scored, log_p = scored.join(rest, "row", "left"), log_p + F.coalesce("more", F.lit(0.0))
+    return scored.withColumn("log_perplexity", F.try_divide(-log_p, "steps"))
+
+
 def quality_verdicts(docs: DataFrame, above: float = SPREAD_ABOVE, below: float = SPREAD_BELOW) -> DataFrame:
     """One row per row of ``docs`` (doc_id, lang, text; other columns are ignored).
 
@@ -255,16 +242,13 @@ def quality_verdicts(docs: DataFrame, above: float = SPREAD_ABOVE, below: float
     an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(train(rows))
-    scored = settle(rows.mapInArrow(_score(model), "doc_id long, language int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
+    scored = settle(_scored(_numbered(rows)).select("doc_id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity")
                     .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")))
-    model.destroy()  # the scores are kept
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10000)
     bands = scored.where("not base_failed").groupBy("language").agg(quartiles.alias("q")).select(
         "language", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
     margin = (F.col("high") - F.col("low")) * F.sqrt(1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
-    # at most LANGUAGE_SLOTS bands
-    return scored.join(F.broadcast(bands), "language", "left").select(
+    return scored.join(small(settle(bands)), "language", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("log_perplexity").between(F.col("low") - below * margin, F.col("high") + above * margin), F.lit(False))).alias("kept"), "log_perplexity")
 
