@@ -41,6 +41,15 @@ def test_tables_change_together_or_not_at_all(spark, store, monkeypatch):
     assert rows(read_released(spark, store, "a")) == [("a", 1)] and rows(read_released(spark, store, "b")) == [("b", 1)]
 
 
+def test_staged_tables_are_published_without_another_copy(spark, store, monkeypatch):
+    a = table(spark, ("a", 1), ("a", 1))
+    staged = {"a": stage(a, store)}
+    monkeypatch.setattr(publishing, "stage", lambda *_: pytest.fail("written again"))
+    for columns in (["k"], ["k", "v"]):
+        assert publishing.promote_sales_tables(spark, store, {"a": a.select(columns)}, {"a": {"v"}}, staged)[0]
+        assert rows(read_released(spark, store, "a")) == rows(a.select(columns))
+
+
 def test_second_publisher_of_a_release_fails(spark, store, monkeypatch):
     data = table(spark, ("a", 1))
     promote(spark, store, {"t": (data, stage(data, store))})

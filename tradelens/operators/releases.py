@@ -95,7 +95,11 @@ def read_released(spark: SparkSession, store: str, table: str, only: Sequence[st
     if table not in release.parts:
         return None
     schema = StructType.fromJson(json.loads(release.schemas[table]))
-    folders = [path for part, path in release.parts[table].items() if only is None or part in only]
+    return read_parts(spark, schema, [path for part, path in release.parts[table].items() if only is None or part in only])
+
+
+def read_parts(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """The rows of staged parts, with the columns of ``schema``."""
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(StructType(schema.fields).add("_present", "boolean")).parquet(*folders).where("_present").drop("_present")

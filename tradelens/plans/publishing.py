@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelens.operators.releases import current, promote, read_released, stage
-from tradelens.plans import sellout
+from tradelens.operators.releases import current, promote, read_parts, read_released, stage
+from tradelens.plans import sell_in, sellout
 from tradelens.session import written
 
 # columns that a rebuilt sales table may have in addition to the published one
@@ -38,8 +38,13 @@ class TableCheck:
 
 
 def promote_sales_tables(spark: SparkSession, store: str, tables: Mapping[str, DataFrame],
-                         allowed: Mapping[str, Collection[str]] = NEW_COLUMNS_ALLOWED) -> tuple[bool, list[TableCheck]]:
-    """Replace all published ``tables`` at once, or none if the columns of one changed in a way not ``allowed``."""
+                         allowed: Mapping[str, Collection[str]] = NEW_COLUMNS_ALLOWED,
+                         staged: Mapping[str, dict[str, str]] | None = None) -> tuple[bool, list[TableCheck]]:
+    """Replace all published ``tables`` at once, or none if the columns of one changed in a way not ``allowed``.
+
+    ``staged`` has the parts of tables that lie in ``store`` already, with these columns at least;
+    they are published without another copy.
+    """
     schemas, checks = current(spark, store).schemas, []
     for name, rows in tables.items():
         old = set(StructType.fromJson(json.loads(schemas[name])).names) if name in schemas else set(rows.columns)
@@ -47,10 +52,21 @@ def promote_sales_tables(spark: SparkSession, store: str, tables: Mapping[str, D
         checks.append(TableCheck(name, added, dropped, bool(dropped or set(added) - set(allowed.get(name, ())))))
     if any(c.blocked for c in checks):
         return False, checks
-    promote(spark, store, {name: (rows, stage(rows, store)) for name, rows in tables.items()})
+    promote(spark, store, {name: (rows, (staged or {}).get(name) or stage(rows, store)) for name, rows in tables.items()})
     return True, checks
 
 
+def stage_sales_tables(spark: SparkSession, store: str, data_dir: str) -> tuple[dict[str, DataFrame], dict[str, dict[str, str]]]:
+    """Build the four sales tables in ``store``, each written once; their rows and their parts."""
+    staged = {}
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        staged[name] = stage(rows, store)
+        return read_parts(spark, rows.schema, list(staged[name].values()))
+
+    return sell_in.sales_tables(spark, data_dir, keep), staged
+
+
 # --------------------------------------------------------------------------- sell-in as monthly files
 
 

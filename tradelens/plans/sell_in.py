@@ -13,6 +13,7 @@ primary table is one plan over the feeds rather than one job per month.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -486,6 +487,16 @@ def primary_sales_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_primary(sell_in_all_months(spark, data_dir, PRIMARY_FIRST_MONTH, PRIMARY_LAST_MONTH))
 
 
+def sales_tables(spark: SparkSession, data_dir: str, keep: Callable[[DataFrame, str], DataFrame] = written) -> dict[str, DataFrame]:
+    """The four sales tables, each made from those before it, which ``keep`` stores and reads back."""
+    cells = M.master_cells(spark, data_dir)
+    orders = keep(warehouse_orders(spark, data_dir), "warehouse_orders")
+    primary = keep(typed_primary(sell_in_all_months(spark, data_dir, PRIMARY_FIRST_MONTH, PRIMARY_LAST_MONTH, orders)), "primary_sales")
+    sales = keep(all_channel_frame(primary, orders).select(*ALL_CHANNEL_COLUMNS), "all_channel_sales")
+    return {"primary_sales": primary.select(*PRIMARY_COLUMNS), "warehouse_orders": orders, "all_channel_sales": sales,
+            "order_geography": keep(order_geography_frame(sales, cells), "order_geography")}
+
+
 def primary_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary sales table: every month of sell-in stacked and typed."""
     return primary_sales_full(spark, data_dir).select(*PRIMARY_COLUMNS)
@@ -494,14 +505,14 @@ def primary_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- all channels
 
 
-def all_channel_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-channel rows plus ``_side`` ('p' primary, 'w' warehouse) and ``_channel_group``."""
-    primary = primary_sales_full(spark, data_dir).select(
+def all_channel_frame(primary: DataFrame, orders: DataFrame) -> DataFrame:
+    """All-channel rows of the wide primary sales and the warehouse orders, plus ``_side`` ('p' primary, 'w' warehouse) and ``_channel_group``."""
+    primary = primary.select(
         "brand", "category", "channel", "created_on", "city", "customer_name",
         F.col("no_pesanan").alias("order_number"), "product_name", "quantity", "sent_on", "sub_channel",
         "type_of_item", "variant", F.lit("p").alias("_side"), F.col("channel_group").alias("_channel_group"),
     )
-    wh = warehouse_orders(spark, data_dir).select(
+    wh = orders.select(
         "brand", "category", F.lit("ONLINE").alias("channel"), F.to_date("created_on").alias("created_on"),
         F.col("shipping_city").alias("city"), F.col("marketplace").alias("customer_name"), "order_number",
         "product_name", F.col("ordered_quantity").alias("quantity"), F.to_date("sent_on").alias("sent_on"),
@@ -511,16 +522,24 @@ def all_channel_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return primary.unionByName(wh)
 
 
+def all_channel_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_channel_frame(primary_sales_full(spark, data_dir), warehouse_orders(spark, data_dir))
+
+
 def all_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 13-column table of all channels: primary sales plus every warehouse order line."""
     return all_channel_tagged(spark, data_dir).select(*ALL_CHANNEL_COLUMNS)
 
 
-def _geography_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = all_channel_sales(spark, data_dir)
+def _without_city_marks(sales: DataFrame) -> DataFrame:
+    """``sales`` with null for cities that only say there is none."""
     city = F.col("city")
-    sales = sales.withColumn("city", F.when(city.isin("nan", "", "-"), _s()).otherwise(city))
-    master = M.city_rows(M.master_cells(spark, data_dir)).select(
+    return sales.withColumn("city", F.when(city.isin("nan", "", "-"), _s()).otherwise(city))
+
+
+def _geography_rows(sales: DataFrame, cells: DataFrame) -> DataFrame:
+    sales = _without_city_marks(sales)
+    master = M.city_rows(cells).select(
         F.upper(F.trim("city")).alias("key"), "row_no", "std_city", F.col("province").alias("adm1")
     )
     master = first_per_key(master, ["key"], ["row_no"])
@@ -535,14 +554,19 @@ def _geography_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_geography_frame(sales: DataFrame, cells: DataFrame) -> DataFrame:
+    """All-channel ``sales`` with standard province and city names, duplicate rows dropped."""
+    # what is looked up follows from the city, so rows are told apart before it makes them wider
+    return _geography_rows(_without_city_marks(sales).select(*ALL_CHANNEL_COLUMNS).distinct(), cells).drop("_matched")
+
+
 def order_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-channel sales with standard province and city names, duplicate rows dropped."""
-    return _geography_rows(spark, data_dir).drop("_matched").distinct()
+    return order_geography_frame(all_channel_sales(spark, data_dir), M.master_cells(spark, data_dir))
 
 
 def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sales cities that found no standard city, with their row counts."""
-    rows = _geography_rows(spark, data_dir).where(~F.col("_matched"))
+    rows = _geography_rows(all_channel_sales(spark, data_dir), M.master_cells(spark, data_dir)).where(~F.col("_matched"))
     return rows.groupBy("city").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.col("city").asc_nulls_last())
 
 
