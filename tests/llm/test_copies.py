@@ -85,6 +85,16 @@ def test_passages_beside_texts_shorter_than_a_shingle(frame, prose):
         assert {(r["doc_id"], r["copy_of"]) for r in repeated_passages(frame(rows).coalesce(1)).collect()} == {(2, 1)}
 
 
+def test_all_changed_passages_in_another_order_are_found(frame, prose):
+    parts = [prose(300 + i, 50).split() for i in range(30)]
+    spread = " ".join(f"{' '.join(words)} {prose(500 + i, 200)}" for i, words in enumerate(reversed(parts)))
+    for words in parts:
+        words[25] = "changed"
+    found = repeated_passages(frame([(1, spread), (2, " ".join(" ".join(words) for words in parts))])).collect()
+    covered = {k for r in found for k in range(r["first_word"], r["end_word"])}
+    assert {r["doc_id"] for r in found} == {2} and covered == set(range(30 * 50))
+
+
 def test_passages_with_a_changed_word_are_found(frame, prose):
     rows = []
     for i in range(100):

@@ -35,7 +35,6 @@ from tradelens.llm.text_pairs import beside_heads, compare, first_of_each_text,
 
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 50
-SHIFTS = 16  # distances between copied parts that are tried for a pair of texts
 RECALL = 0.995  # of pairs of paragraphs at the threshold that share a band
 _SPAN = PARAGRAPH_WORDS - SHINGLE_WORDS + 1  # shingles in a paragraph
 PHRASE_WORDS = 9  # of a key: a shingle and what stands before or after it
@@ -142,22 +141,30 @@ def _common(one: np.ndarray, two: np.ndarray, percent: int) -> list[tuple[int, i
         return found
     last = order[np.minimum(np.searchsorted(ranked, one, "right"), len(two)) - 1]
     own = np.flatnonzero(shared)
-    return found + [span for span in _aligned(one, two, np.concatenate((place[own], last[own])) - np.tile(own, 2), percent) if not any(a <= span[0] and span[1] <= b for a, b in found)]
-
-
-def _aligned(one: np.ndarray, two: np.ndarray, shifts: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Spans of ``one`` that ``two`` has at one of the most frequent ``shifts``, for texts that repeat parts in another order."""
-    values, counts = np.unique(shifts, return_counts=True)
-    found = []
-    for shift in values[np.argsort(-counts, kind="stable")[:SHIFTS]][:np.count_nonzero(counts >= _SPAN // 3)].tolist():
+    own, there = np.tile(own, 2), np.concatenate((place[own], last[own]))
+    return found + [span for span in _aligned(one, two, own, there - own, percent) if not any(a <= span[0] and span[1] <= b for a, b in found)]
+
+
+def _aligned(one: np.ndarray, two: np.ndarray, own: np.ndarray, shifts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Spans of ``one`` that ``two`` has at one of the ``shifts`` of the shingles ``own``, for texts that repeat parts in another order."""
+    by = np.argsort(shifts, kind="stable")
+    values, first, counts = np.unique(shifts[by], return_index=True, return_counts=True)
+    low, high = (pick.reduceat(own[by], first) for pick in (np.minimum, np.maximum))
+    found, known = [], np.zeros(len(one), bool)
+    often = np.flatnonzero(counts >= _SPAN // 3)
+    for k in often[np.argsort(-counts[often], kind="stable")].tolist():
+        if known[max(low[k] - _SPAN, 0):high[k] + _SPAN].all():  # texts that say the same over and over match at many shifts
+            continue
+        shift = int(values[k])
         begin, end = max(0, -shift), min(len(one), len(two) - shift)
         if end - begin < _SPAN:
             continue
         equal = one[begin:end] == two[begin + shift:end + shift]
         inside = np.concatenate(([0], np.cumsum(equal)))
         for a, b in _covered(inside[_SPAN:] - inside[:-_SPAN] >= 2 * percent * _SPAN / (100 + percent)):
-            own = np.flatnonzero(equal[a:b + 1]) + a + begin
-            found.append((int(own[0]), int(own[-1])))
+            same = np.flatnonzero(equal[a:b + 1]) + a + begin
+            found.append((int(same[0]), int(same[-1])))
+            known[same[0]:same[-1] + 1] = True
     return found
 
 
