@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
@@ -257,16 +257,15 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     firsts, copies = first_of_each_text(texts)
-    found = []
+    found, same_key = [], Window.partitionBy("key")
     with kept_while(firsts.mapInArrow(_entries(percent), "doc_id long, at int, key long")) as entries:
         entries = entries.withColumn("linked", F.lit(False))
         while True:
-            # most keys are of one document alone, so no more than the ids goes through the first shuffle
-            shared = settle(entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last").select("key", "head"))
-            meeting = entries.join(small(shared), "key")
-            heads = (meeting.groupBy("key").agg(F.min(F.when(F.col("doc_id") == F.col("head"), F.col("at"))).alias("head_at"), F.count("*").alias("n"), F.bool_and("linked").alias("linked"))
-                     .where("not linked").select("key", "head_at", (F.col("n") > 2).alias("more")))
-            under = meeting.where("doc_id <> head").join(small(settle(heads)), "key")
+            # one shuffle brings the documents of a key together, and most keys end there with one alone
+            under = (entries.withColumns({"first": F.min(F.struct("doc_id", "at")).over(same_key), "last": F.max("doc_id").over(same_key), "more": F.count("*").over(same_key) > 2,
+                                          "all_linked": F.bool_and("linked").over(same_key)})
+                     .where("first.doc_id < last and not all_linked and doc_id <> first.doc_id")
+                     .select("doc_id", "at", F.col("first.doc_id").alias("head"), F.col("first.at").alias("head_at"), "more"))
             # where only two documents share a key, neither has more in common with a third one there
             place = F.when(F.col("more"), F.shiftleft(F.col("at").cast("long"), 32) + F.col("head_at"))
             # of shingles close to each other in both texts one is enough
