@@ -83,6 +83,16 @@ def test_ingest_replaces_repeated_changed_and_rejected_files(spark, folders):
     assert run() == ["B1"]
 
 
+def test_order_table_has_few_files_for_many_exports(spark, folders):
+    landing, out, work = folders
+    products = spark.createDataFrame([], "row_no long, item_name string, brand string, category string, sub_category string, variant string, product_name string, type_of_item string")
+    rows = orders(spark, "x", "MPL_Lazora", [str(i) for i in range(60)])
+    rows.withColumn("src_file", F.concat(F.col("order_number"), F.lit(".csv"))).coalesce(1).write.parquet(landing)
+    ingest.ingest_new_files(spark, landing, ORDERS, products, out, os.path.join(work, "checkpoint"))
+    assert ingest.read_order_table(spark, out).select("source").distinct().count() == 60
+    assert len(spark.read.parquet(out).inputFiles()) < 30
+
+
 def test_alerts_follow_the_reports_own_order(spark):
     reports = [("r1", "2025-03-31", 2, "5"), ("r2", "2025-06-30", 2, "5"), ("r3", "2025-09-30", 3, "9"), ("r4", "2025-12-31", 0, "0"), ("r5", "2026-03-31", 0, "0")]
     rows = spark.createDataFrame(reports, "src_file string, report_day string, open_customers long, fingerprint string")

@@ -2,16 +2,19 @@
 
 New files are read with Structured Streaming's file source and a declared schema; the
 checkpoint records which files were processed, so a restart resumes where it stopped.
-Each micro-batch is typed and validated with the same code as the batch job and written
-with dynamic partition overwrite on ``source`` (the export file), so a replayed batch or a
-file landing again replaces that file's rows instead of adding to them. A file without
-accepted rows (it was rejected, or all its rows were dropped) gets one row marked as absent,
-which replaces what an earlier version of the file left. Each export file must land whole in
-one landing file.
+Each micro-batch is typed and validated with the same code as the batch job and appended to
+the table, so the table has as many files as the batches need, however many exports there are.
+With its rows, a batch appends one row per export file that tells when it landed. Readers take
+each export from the append with its newest landing, the last one where a batch was replayed,
+so a file landing again replaces its earlier rows instead of adding to them, also when none of
+its new rows are accepted. Each export file must land whole in one landing file.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +30,10 @@ ORDER_TABLE_COLUMNS = [
 def _write_batch(product_master: DataFrame, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = newest_landing(batch).drop(LANDED)
-        orders = warehouse_orders_frame(rows, product_master).select(*ORDER_TABLE_COLUMNS).withColumn("present", F.lit(True))
-        empty = batch.select(F.col("src_file").alias("source")).distinct().join(orders.select("source").distinct(), "source", "left_anti")
-        (orders.unionByName(empty.withColumn("present", F.lit(False)), allowMissingColumns=True).repartition("source")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(table_dir))
+        orders = warehouse_orders_frame(rows, product_master).select(*ORDER_TABLE_COLUMNS)
+        landings = batch.groupBy(F.col("src_file").alias("source")).agg(F.max(f"{LANDED}.time").alias("landed"))
+        append = F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex}")  # later ones are larger
+        orders.unionByName(landings, allowMissingColumns=True).withColumn("append", append).write.mode("append").parquet(table_dir)
 
     return write
 
@@ -43,8 +46,9 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, schema, product_mast
 
 def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The published order table."""
-    rows = spark.read.parquet(table_dir).where("present")
-    return rows.select(*ORDER_TABLE_COLUMNS).withColumn("source", F.col("source").cast("string"))
+    rows = spark.read.parquet(table_dir)
+    newest = rows.where("landed is not null").groupBy("source").agg(F.max_by("append", F.struct("landed", "append")).alias("append"))
+    return rows.where("landed is null").join(F.broadcast(newest), ["source", "append"], "left_semi").select(*ORDER_TABLE_COLUMNS)  # a row per export file
 
 
 def diff_builds(a: DataFrame, b: DataFrame) -> DataFrame:

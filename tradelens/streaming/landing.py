@@ -28,5 +28,7 @@ def run_landed(spark: SparkSession, landing_dir: str, schema, checkpoint_dir: st
 
 def newest_landing(batch: DataFrame) -> DataFrame:
     """The rows of each export file's newest landing in the batch."""
-    newest = batch.groupBy("src_file").agg(F.max(LANDED).alias(LANDED))
+    # the filter on the count keeps this aggregate in the plan, so few rows are left to sort for the newest
+    landings = batch.groupBy("src_file", LANDED).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 0)
+    newest = landings.groupBy("src_file").agg(F.max(LANDED).alias(LANDED))
     return batch.join(F.broadcast(newest), ["src_file", LANDED], "left_semi")  # a row per file of one batch
