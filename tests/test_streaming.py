@@ -93,6 +93,17 @@ def test_order_table_has_few_files_for_many_exports(spark, folders):
     assert len(spark.read.parquet(out).inputFiles()) < 30
 
 
+def test_dates_of_extracts_are_checked_once_each(spark, folders, monkeypatch):
+    landing, out, work = folders
+    name = "sellout/AA_Qty_20250101_sd_20250131_DC1.csv"
+    extract(spark, name, [(f"0{1 + i % 2}-Jan-25", "1") for i in range(50)]).coalesce(1).write.parquet(landing)
+    seen, manifest = [], restate.file_manifest
+    monkeypatch.setattr(restate, "file_manifest", lambda rows: seen.append(rows.count()) or manifest(rows))
+    restate.restate_periods(spark, landing, SELLOUT, out, work)
+    assert published(spark, out) == {"2025-01-01": 25, "2025-01-02": 25}
+    assert seen == [2]
+
+
 def test_alerts_follow_the_reports_own_order(spark):
     reports = [("r1", "2025-03-31", 2, "5"), ("r2", "2025-06-30", 2, "5"), ("r3", "2025-09-30", 3, "9"), ("r4", "2025-12-31", 0, "0"), ("r5", "2026-03-31", 0, "0")]
     rows = spark.createDataFrame(reports, "src_file string, report_day string, open_customers long, fingerprint string")

@@ -9,8 +9,8 @@ daily totals of every extract file, and every micro-batch
 
 The totals lie in a folder per month and file, so only those of the months at hand are read.
 Both steps give the same result when a batch is replayed. No watermark is used, since a
-watermark would drop exactly the late corrections this job exists for. Files and months that
-are left without rows get one row marked as absent, which replaces the earlier ones.
+watermark would drop exactly the late corrections this job exists for. Files and months also
+get one row marked as absent, so that those left without rows replace the earlier ones.
 """
 
 from __future__ import annotations
@@ -50,29 +50,32 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _replace(rows: DataFrame, keys: DataFrame, path: str) -> None:
     """Overwrite the partitions that ``keys`` names by its columns; those without rows keep a mark only."""
     names = keys.columns
-    empty = keys.join(rows.select(*names).distinct(), names, "left_anti").withColumn("present", F.lit(False))
-    (rows.withColumn("present", F.lit(True)).unionByName(empty, allowMissingColumns=True).repartition(*names)
+    marks = keys.withColumn("present", F.lit(False))
+    (rows.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True).hint("rebalance", *names)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path))
 
 
 def _process(spark: SparkSession, published_dir: str, totals_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        files = [r[0] for r in batch.select("src_file").distinct().collect()]  # a name per file of one batch
+        # the dates that each file holds are few beside its rows: they are parsed and checked here, once each
+        held = written(batch.select("src_file", LANDED, "file_modified", "tgl").distinct(), "held-dates")
+        files = [r[0] for r in held.select("src_file").distinct().collect()]  # a name per file of one batch
         if not files:
             return
-        rows = newest_landing(batch).drop(LANDED)
-        manifest = file_manifest(rows).select("src_file", "chain", "dc", F.col("measure").alias("kind"), "start", "end")
-        dated = rows.join(F.broadcast(manifest), "src_file").withColumn("date", D.parse_indonesian_short("tgl")).where("date between start and end")
-        fresh = written(_daily_totals(dated, "src_file", "end"), "file-totals")
+        manifest = file_manifest(held).select("src_file", "chain", "dc", F.col("measure").alias("kind"), "start", "end")
+        dates = newest_landing(held).join(F.broadcast(manifest), "src_file").withColumn("date", D.parse_indonesian_short("tgl")).where("date between start and end")
+        dates = written(dates.select("src_file", LANDED, "tgl", "chain", "dc", "kind", "end", "date").distinct(), "dates")
+        fresh = _daily_totals(batch.join(F.broadcast(dates), ["src_file", LANDED, "tgl"]), "src_file", "end")
         before = _table(spark, totals_dir, TOTALS).where(F.col("src_file").isin(files))
-        touched = written(before.select("month", "src_file").union(fresh.select("month", "src_file")).distinct(), "touched-months")
+        touched = written(before.select("month", "src_file").union(dates.select(D.month_start("date"), "src_file")).distinct(), "touched-months")
         _replace(fresh, touched, totals_dir)
 
         months = touched.select("month").distinct()
         listed = [r[0] for r in months.collect()]
         totals = _table(spark, totals_dir, TOTALS).where(F.col("month").isin(listed))
         series = ["chain", "dc", "measure", "date"]
-        winner = totals.groupBy(*series).agg(F.max(F.struct("end", "src_file")).alias("win")).select(*series, F.col("win.src_file").alias("src_file"))
+        holders = written(totals.select(*series, "end", "src_file").distinct(), "holders")
+        winner = holders.groupBy(*series).agg(F.max(F.struct("end", "src_file")).alias("win")).select(*series, F.col("win.src_file").alias("src_file"))
         rebuilt = totals.join(winner, [*series, "src_file"], "left_semi").select(*TOTAL_KEYS, "total", "rows", "month")
         _replace(rebuilt, months, published_dir)
 
