@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.near_copies import keep_one_of_each_group, near_copy_groups
-from tradelens.llm.passages import remove_repeated_passages, repeated_passages
+from tradelens.llm.passages import _entries, remove_repeated_passages, repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -148,3 +150,14 @@ def test_passages_equal_brute_force(frame, prose):
     assert together and sum(got[a] == got[b] for a, b in together) >= 0.99 * len(together)
     texts = dict(rows)
     assert all(any(f in texts[r["doc_id"]] and f in texts[r["copy_of"]] for f in fragments) for r in found)
+
+
+def test_passage_keys_of_many_texts_take_little_memory():
+    random.seed(8)
+    texts = [" ".join(str(random.randrange(10**6)) for _ in range(400)) for _ in range(2500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2500), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    found = sum(keys.num_rows for keys in _entries(80)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 0 and peak < 80 << 20

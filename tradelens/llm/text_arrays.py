@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
-WIDE_SLICE_BYTES = 4 << 20  # where distinct words are worked on once per slice, a larger one saves work
+SLICE_BYTES = 1 << 19  # a task's arrays take over a hundred times as much memory
+WIDE_SLICE_BYTES = 2 << 20  # where distinct words are worked on once per slice, a larger one saves work
 
 _GAP = np.zeros(256, bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
@@ -38,10 +38,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for later slices of up to a few million bytes."""
+    """base**0 .. base**(n-1) modulo 2**64, kept for later slices of the same width."""
     known = _powers.get(kind)
     if known is None or len(known) < n:
-        size = max(n, WIDE_SLICE_BYTES + 1)
+        size = max(n, (SLICE_BYTES if n <= SLICE_BYTES + 1 else WIDE_SLICE_BYTES) + 1)
         known = np.full(size, base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
