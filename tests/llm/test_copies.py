@@ -2,7 +2,9 @@
 
 import random
 import re
+import time
 import tracemalloc
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -50,6 +52,19 @@ def test_groups_equal_brute_force(frame, copies):
     assert got == brute_groups(copies, 85)
 
 
+@pytest.mark.parametrize("operator", [keep_one_of_each_group, remove_repeated_passages])
+def test_finished_steps_leave_no_shuffle_files(spark, frame, copies, operator):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    shuffled = lambda: {path.name for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+    before = shuffled()
+    result = operator(frame(copies))
+    until = time.monotonic() + 20  # Spark removes them in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert result.count()
+
+
 def test_one_of_each_group_stays_with_all_columns(frame, copies):
     docs = frame([*copies, (None, "no id")])
     kept = keep_one_of_each_group(docs, 85)

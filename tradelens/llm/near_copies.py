@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.tables import gathered, settle, table
+from tradelens.llm.tables import gathered, row_count, settle, table
 from tradelens.llm.text_arrays import SLICE_BYTES, Texts, mix, slices, windows
 from tradelens.llm.text_pairs import beside_heads, compare, first_of_each_text, pieces
 
@@ -147,7 +147,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     # the original of many copies shares keys with more of them than any copy does
     near = settle(entries.groupBy("doc_id").agg(F.sum("n").alias("near")))
     entries = entries.select("key", "doc_id").join(near, "doc_id").withColumn("group", F.col("doc_id"))
-    entries = gathered(entries, entries.count())
+    entries = gathered(entries, row_count(entries))
     links, turn = copies, 0
     while True:
         # under each key with documents of several groups, one document stands for the others to be checked against
@@ -159,7 +159,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         pairs = settle(entries.where("group <> head.group").groupBy(F.col("doc_id").alias("a")).agg(best).select("a", "best.b"))
         found = _linked(pairs, texts, percent)
         links, turn = links.unionByName(found), turn + 1
-        if found.count() <= FEW_LINKS * pairs.count():
+        if row_count(found) <= FEW_LINKS * row_count(pairs):
             break
         groups = connected_components(links)
         entries = (entries.drop("group", "head").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
